@@ -43,14 +43,14 @@ def ascii_digits(c: Column) -> Column:
     return F.translate(c, FULLWIDTH_DIGITS, ASCII_DIGITS)
 
 
-def stock_flag(platform: Column, status: Column) -> Column:
+def stock_flag(platform: Column, status: Column, sold_out: dict[str, str] | None = None) -> Column:
     """In stock unless the stripped status is exactly the shop's sold-out text.
 
     Null status or an unknown shop gives null.
     """
     s = strip(status)
     expr = None
-    for shop, token in SOLD_OUT.items():
+    for shop, token in (sold_out or SOLD_OUT).items():
         branch = s != F.lit(token)
         expr = F.when(platform == F.lit(shop), branch) if expr is None else expr.when(platform == F.lit(shop), branch)
     return F.when(status.isNotNull(), expr)
@@ -78,12 +78,20 @@ def coerce_price(text: Column) -> Column:
     )
 
 
-def item_url(platform: Column, run_arg: Column, prefix: str = RUNWAY_ITEM_PREFIX) -> Column:
-    """Item page URL: the first shop builds it from its prefix, the second uses its target."""
-    return (
-        F.when(platform == F.lit("runway"), F.concat(F.lit(prefix), run_arg))
-        .when(platform == F.lit("zozotown"), run_arg)
-    )
+def item_url(platform: Column, run_arg: Column, prefix: str = RUNWAY_ITEM_PREFIX,
+             prefixes: dict[str, str | None] | None = None) -> Column:
+    """Item page URL: the first shop builds it from its prefix, the second uses its target.
+
+    ``prefixes`` maps each shop to its URL prefix, or to None when the fetch
+    target is the URL; by default the two known shops.
+    """
+    if prefixes is None:
+        prefixes = {"runway": prefix, "zozotown": None}
+    expr = None
+    for shop, pre in prefixes.items():
+        value = run_arg if pre is None else F.concat(F.lit(pre), run_arg)
+        expr = F.when(platform == F.lit(shop), value) if expr is None else expr.when(platform == F.lit(shop), value)
+    return expr
 
 
 def url_normalize(url: Column) -> Column:

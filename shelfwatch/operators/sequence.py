@@ -20,19 +20,20 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def with_sequence(df: DataFrame, order_cols: list[str], out: str, start: int = 1,
-                  ranges: int | None = None) -> DataFrame:
+def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
+                  ranges: int | None = None, range_key: Column | None = None) -> DataFrame:
     """Add ``out`` = ``start`` + 0-based rank of the row in ``order_cols`` order.
 
-    ``order_cols`` should make the order total; the first column must be
-    numeric or a timestamp and is used to cut ranges. The count table has at
-    most ``ranges + 1`` rows, so broadcasting it is bounded by construction.
+    ``order_cols`` should make the order total. Ranges are cut on
+    ``range_key``, a numeric column that never decreases along the order; by
+    default the first order column (numeric or a timestamp). The count table
+    has at most ``ranges + 1`` rows, so broadcasting it is bounded by
+    construction.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lead = order_cols[0]
-    key = _numeric(df, lead)
+    key = range_key if range_key is not None else _numeric(df, order_cols[0])
     staged = df.withColumn("_seq_key", key)
     row = staged.agg(F.min("_seq_key").alias("lo"), F.max("_seq_key").alias("hi")).first()
     lo, hi = row["lo"], row["hi"]
@@ -53,3 +54,34 @@ def with_sequence(df: DataFrame, order_cols: list[str], out: str, start: int = 1
         .withColumn(out, (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_seq_key", "_seq_range", "_rn", "_offset")
     )
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
+                       ranges: int | None = None) -> DataFrame:
+    """Add ``out`` = max of ``value_col`` over all rows with a smaller ``order_col`` (null for none).
+
+    ``order_col`` must be numeric and unique. Rows are cut into ``order_col``
+    ranges; within a range a window takes the running maximum, and the maximum
+    of all earlier ranges comes from the small table of per-range maxima.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    lo, hi = row["lo"], row["hi"]
+    if lo is None:
+        return df.withColumn(out, F.lit(None).cast(df.schema[value_col].dataType))
+    width = max(1, -(-(hi - lo + 1) // ranges))
+    staged = df.withColumn("_rm_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    maxima = staged.groupBy("_rm_range").agg(F.max(value_col).alias("_rm_max"))
+    carried = maxima.select(
+        "_rm_range",
+        F.max("_rm_max").over(Window.orderBy("_rm_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_rm_carry"),
+    )
+    w = Window.partitionBy("_rm_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        staged.withColumn("_rm_inner", F.max(value_col).over(w))
+        .join(F.broadcast(carried), "_rm_range")
+        .withColumn(out, F.greatest("_rm_inner", "_rm_carry"))
+        .drop("_rm_range", "_rm_inner", "_rm_carry")
+    )

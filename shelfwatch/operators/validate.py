@@ -54,7 +54,7 @@ def coerce_types(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_records(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def validate_records(raw: DataFrame, keep: list[str] | None = None, registry=None) -> DataFrame:
     """Enforce the thirteen-field observation contract on raw variant records.
 
     Every text is stripped first. The item id is the record's own for the
@@ -62,28 +62,35 @@ def validate_records(raw: DataFrame, keep: list[str] | None = None) -> DataFrame
     every failed check; observation columns are filled only for valid rows.
     ``keep`` names input columns carried through unchanged (such as batch ids).
     """
+    from shelfwatch.operators.layouts import default_registry
+
     keep = keep or []
+    registry = registry or default_registry()
+    known = registry.names
+    by_target = [a.name for a in registry.adapters if a.item_id_from == "target"]
+    sold_out = {a.name: a.sold_out for a in registry.adapters}
+    prefixes = {a.name: a.url_prefix for a in registry.adapters}
     s = strip_strings(raw.select(*raw.columns))
     platform = F.col("platform")
-    item_id = F.when(platform == "runway", F.col("run_arg")).otherwise(F.col("item_id"))
+    item_id = F.when(platform.isin(*by_target), F.col("run_arg")).otherwise(F.col("item_id"))
     o, c = F.col("original_price"), F.col("current_price")
     o_num, c_num = coerce_price(o), coerce_price(c)
     o_ok = o.isNull() | price_is_number(o)
     c_ok = c.isNotNull() & price_is_number(c) & ~F.isnan(c_num) & (F.abs(c_num) != F.lit(float("inf")))
-    url = url_normalize(item_url(platform, F.col("run_arg")))
+    url = url_normalize(item_url(platform, F.col("run_arg"), prefixes=prefixes))
     typed = s.select(
         *[F.col(k).alias(f"_keep_{k}") for k in keep],
         platform.alias("platform"), item_id.alias("item_id"), "name", "brand", "currency", "color", "size",
         F.when(~F.isnan(o_num), o_num).alias("original_price"),
         F.when(c_ok, c_num).alias("current_price"),
         inventory_count(F.col("status")).alias("inventory"),
-        stock_flag(platform, F.col("status")).alias("in_stock"),
+        stock_flag(platform, F.col("status"), sold_out).alias("in_stock"),
         url.alias("url"), "asof",
         F.array_compact(F.array(
             F.when(~(F.coalesce(o_ok, F.lit(False)) & F.coalesce(c_ok, F.lit(False))), F.lit("bad_price")),
             F.when(url.isNull(), F.lit("bad_url")),
             F.when(_any_null(REQUIRED_TEXT), F.lit("null_field")),
-            F.when(~F.coalesce(platform.isin(*KNOWN_PLATFORMS), F.lit(False)), F.lit("unknown_platform")),
+            F.when(~F.coalesce(platform.isin(*known), F.lit(False)), F.lit("unknown_platform")),
         )).alias("reasons"),
     )
     valid = F.size("reasons") == 0

@@ -66,3 +66,15 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_by_value(*modules) -> None:
+    """Send the code of these modules with each Python task instead of importing it there.
+
+    Executors then need no installed copy of the package for the few steps
+    that run Python (the page walk and the streaming state function).
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
