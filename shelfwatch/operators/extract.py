@@ -213,9 +213,9 @@ def validated_variants(fields: DataFrame, registry: Registry | None = None) -> D
     return checked.withColumn("page_bad", F.max(~F.col("valid")).over(page))
 
 
-def observations_from(checked: DataFrame) -> DataFrame:
-    """Observations of accepted pages."""
-    return checked.where(~F.col("page_bad")).select(*OBSERVATION_OUT)
+def observations_from(checked: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Observations of accepted pages (plus ``extra`` carried columns such as ``run_id``)."""
+    return checked.where(~F.col("page_bad")).select(*OBSERVATION_OUT, *(extra or []))
 
 
 def quarantine_from(fields: DataFrame, checked: DataFrame) -> DataFrame:
@@ -247,9 +247,9 @@ def staged_pages(pages: DataFrame, registry: Registry | None = None) -> DataFram
 
 
 def split_staged(fields: DataFrame, registry: Registry | None = None) -> tuple[DataFrame, DataFrame]:
-    """(observations, quarantine) from already written page fields."""
+    """(observations with ``run_id``, quarantine) from already written page fields."""
     checked = validated_variants(fields, registry)
-    return observations_from(checked), quarantine_from(fields, checked)
+    return observations_from(checked, ["run_id"]), quarantine_from(fields, checked)
 
 
 # --------------------------------------------------------------------------- page-level views

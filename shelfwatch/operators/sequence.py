@@ -21,15 +21,17 @@ def _numeric(df: DataFrame, col: str) -> Column:
 
 
 def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
-                  ranges: int | None = None, range_key: Column | None = None) -> DataFrame:
+                  ranges: int | None = None, range_key: Column | None = None,
+                  partition_cols: list[str] | None = None) -> DataFrame:
     """Add ``out`` = ``start`` + 0-based rank of the row in ``order_cols`` order.
 
     ``order_cols`` should make the order total. Ranges are cut on
     ``range_key``, a numeric column that never decreases along the order; by
     default the first order column (numeric or a timestamp). The count table
-    has at most ``ranges + 1`` rows, so broadcasting it is bounded by
-    construction.
+    has at most ``ranges + 1`` rows per group, so it stays small.
+    With ``partition_cols`` numbering restarts in every group.
     """
+    groups = list(partition_cols or [])
     spark = df.sparkSession
     if ranges is None:
         ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -41,16 +43,17 @@ def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
         return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
     width = max(1, -(-(hi - lo + 1) // ranges))
     staged = staged.withColumn("_seq_range", F.floor((F.col("_seq_key") - F.lit(lo)) / F.lit(width)).cast("long"))
-    counts = staged.groupBy("_seq_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = staged.groupBy(*groups, "_seq_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_seq_range",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+        *groups, "_seq_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    w = Window.partitionBy("_seq_range").orderBy(*order_cols)
+    w = Window.partitionBy(*groups, "_seq_range").orderBy(*order_cols)
     ranked = staged.withColumn("_rn", F.row_number().over(w))
+    if not groups:
+        offsets = F.broadcast(offsets)
     return (
-        ranked.join(F.broadcast(offsets), "_seq_range")
+        ranked.join(offsets, [*groups, "_seq_range"])
         .withColumn(out, (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_seq_key", "_seq_range", "_rn", "_offset")
     )

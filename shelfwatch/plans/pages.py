@@ -77,7 +77,7 @@ def pages_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated observations of every accepted page; rejected pages land in a quarantine table."""
     out = fresh_workspace(spark, "observations")
     obs, _ = ingest_pages(spark, _pages(spark, tables_dir), out)
-    return obs
+    return obs.select(*extract.OBSERVATION_OUT)
 
 
 def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
