@@ -207,7 +207,14 @@ def validated_variants(fields: DataFrame, registry: Registry | None = None) -> D
 
     Adds ``page_bad``: true on every record of a page that has an invalid one.
     """
+    registry = registry or default_registry()
     recs = raw_records(fields).withColumn("currency", F.lit("JPY"))
+    custom = [a for a in registry.adapters if a.transform is not None]
+    if custom:
+        plain = recs.where(~F.col("platform").isin(*[a.name for a in custom]))
+        for a in custom:
+            plain = plain.unionByName(a.transform(recs.where(F.col("platform") == F.lit(a.name))))
+        recs = plain
     checked = validate_records(recs, keep=["page_id", "variant_pos", "run_id", "run_arg"], registry=registry)
     page = Window.partitionBy("page_id")
     return checked.withColumn("page_bad", F.max(~F.col("valid")).over(page))

@@ -113,7 +113,9 @@ class ShopAdapter:
     ``"target"`` (the fetch target is the item id) or ``"marker"`` (the page's
     marked item number). ``url_prefix`` builds the item URL from the item id;
     when it is None the fetch target itself is the URL. ``stock_lines`` says the
-    page gives one combined ``size / status`` text per variant.
+    page gives one combined ``size / status`` text per variant. ``transform``,
+    when given, is a ``DataFrame -> DataFrame`` step applied to the shop's raw
+    records (same columns) before they are validated.
     """
 
     name: str
@@ -123,6 +125,7 @@ class ShopAdapter:
     item_id_from: str = "target"
     url_prefix: str | None = None
     stock_lines: bool = False
+    transform: Callable | None = None
     extra: dict = field(default_factory=dict)
 
 

@@ -37,3 +37,12 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "catalog_items"
     """Every row of a stored dimension table with its named columns, copies kept."""
     df = read_table(spark, tables_dir, name)
     return df.select(*[f.name for f in schemas.TABLES[name].fields])
+
+
+def stream_source(tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) of a table's files for a file stream source.
+
+    A stream watches a folder; the pattern picks the table's own files in it
+    (``name.parquet`` or ``name*.parquet`` for landed parts).
+    """
+    return tables_dir.rstrip("/"), f"{name}*.parquet"
