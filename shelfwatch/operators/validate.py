@@ -89,7 +89,7 @@ def validate_records(raw: DataFrame, keep: list[str] | None = None, registry=Non
         F.array_compact(F.array(
             F.when(~(F.coalesce(o_ok, F.lit(False)) & F.coalesce(c_ok, F.lit(False))), F.lit("bad_price")),
             F.when(url.isNull(), F.lit("bad_url")),
-            F.when(_any_null(REQUIRED_TEXT), F.lit("null_field")),
+            F.when(item_id.isNull() | _any_null([c for c in REQUIRED_TEXT if c != "item_id"]), F.lit("null_field")),
             F.when(~F.coalesce(platform.isin(*known), F.lit(False)), F.lit("unknown_platform")),
         )).alias("reasons"),
     )
