@@ -191,12 +191,13 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
                             range_key=arrival_key(batch_ids, F.col("batch_id"), F.col("_asof"), lo_us, span))
     wh.write("sku_specs", fresh_s.select((F.lit(top_s) + F.col("_rank")).alias("specs_id"), *SKU_KEY, "batch_id"))
     new_s = wh.delta("sku_specs").where(F.col("batch_id").isin(*batch_ids)).select(
-        *SKU_KEY, "specs_id", F.lit(True).alias("new_specs"))
-    ids = stored_s.select(*SKU_KEY, "specs_id", F.lit(False).alias("new_specs")).unionByName(new_s)
+        *SKU_KEY, "specs_id", F.col("batch_id").alias("_inserted_by"))
+    ids = stored_s.select(*SKU_KEY, "specs_id", F.lit(None).cast("long").alias("_inserted_by")).unionByName(new_s)
 
     # facts: every record, numbered after all stored facts in arrival order
     top_f = max_id(wh.table("sku_status", before=first), "status_id")
     facts = recs.join(ids, SKU_KEY).withColumns({
+        "new_specs": F.coalesce(F.col("_inserted_by") == F.col("batch_id"), F.lit(False)),
         "original_price": F.when(~F.isnan("original_price"), F.col("original_price")),
         "current_price": F.when(~F.isnan("current_price"), F.col("current_price")),
     })

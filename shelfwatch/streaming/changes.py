@@ -65,11 +65,12 @@ def emit_changes(key, chunks, state):
     stock = frame["in_stock"].to_numpy(dtype=bool)
     asof = frame["asof"].to_numpy()
     if last is not None:
-        ids = np.concatenate([[last[0]], ids])
-        price = np.concatenate([[last[1]], price])
-        inv = np.concatenate([[last[2]], inv])
-        inv_null = np.concatenate([[last[3]], inv_null])
-        stock = np.concatenate([[last[4]], stock])
+        nan = float("nan")
+        ids = np.concatenate([np.array([last[0]], dtype="int64"), ids])
+        price = np.concatenate([np.array([nan if last[1] is None else last[1]], dtype="float64"), price])
+        inv = np.concatenate([np.array([nan if last[2] is None else last[2]], dtype="float64"), inv])
+        inv_null = np.concatenate([np.array([bool(last[3])]), inv_null])
+        stock = np.concatenate([np.array([bool(last[4])]), stock])
         asof = np.concatenate([np.array([last[5]], dtype=asof.dtype), asof])
     p, n = slice(0, -1), slice(1, None)
     price_changed = ~_close(price[p], price[n])

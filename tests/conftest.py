@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from shelfwatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    checkpoints = tempfile.mkdtemp(prefix="shelfwatch-test-")
+    session = build_session("local[4]", shuffle_partitions=8, **{"spark.checkpoint.dir": checkpoints})
     yield session
 
 
@@ -21,6 +23,11 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf0001(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
