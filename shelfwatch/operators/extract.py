@@ -86,7 +86,10 @@ def walk_pages(pages: DataFrame, registry: Registry | None = None) -> DataFrame:
 
     spark_schema = pages.sparkSession.createDataFrame([], PARSED_SCHEMA).schema
     arrow_schema = to_arrow_schema(spark_schema)
-    return pages.select(*PAGE_COLUMNS).mapInArrow(_walk_batches(registry.walkers(), arrow_schema), spark_schema)
+    from shelfwatch.session import spread
+
+    return spread(pages.select(*PAGE_COLUMNS)).mapInArrow(
+        _walk_batches(registry.walkers(), arrow_schema), spark_schema)
 
 
 def distinct_walked(pages: DataFrame, registry: Registry | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfwatch.operators import batch as batch_ops
 from shelfwatch.operators import dimensions
 from shelfwatch.operators.validate import coerce_types as coerce, strip_strings as strip_all, validate_records
 from shelfwatch.operators.warehouse import LOAD_COLUMNS, Warehouse, load_batches, load_in_chunks
-from shelfwatch.session import apply_job_conf, fresh_workspace
+from shelfwatch.session import apply_job_conf, fresh_workspace, spread
 from shelfwatch.sources.tables import Tables, read_table
 
 # Order of records of one batch with equal fetch time: their content, so ids never depend on partitioning.
@@ -27,7 +27,7 @@ STRIP_COLUMNS = ["batch_id", "asof", "platform", "run_arg", "item_id", "name", "
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, tables_dir, "scraped_variants")
+    return spread(read_table(spark, tables_dir, "scraped_variants"))
 
 
 def strip_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

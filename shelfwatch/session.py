@@ -78,3 +78,16 @@ def ship_by_value(*modules) -> None:
 
     for m in modules:
         cloudpickle.register_pickle_by_value(m)
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's cores when its scan yields fewer splits than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored as one file would otherwise put CPU-heavy steps (the page
+    walk, record validation) into a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
