@@ -130,12 +130,16 @@ def arrival_key(batch_ids: list[int], batch: Column, asof: Column, lo: int, span
     return idx * F.lit(span) + micros
 
 
-def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], position: list[str]) -> None:
+def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], position: list[str],
+                 valid_col: str | None = None) -> None:
     """Load valid observations of the given batches (all after every loaded batch, or a replay).
 
     ``records`` holds typed observations with ``batch_id``; ``position`` names
-    columns that order records of one batch with equal fetch time. Writes the
-    four table deltas, the per-record load result and the commit log entries.
+    columns that order records of one batch with equal fetch time. With
+    ``valid_col``, records are checked ones and only those with the flag set
+    load; the flag is applied after the batch is checkpointed, so the checks
+    run once and in parallel. Writes the four table deltas, the per-record
+    load result and the commit log entries.
     """
     spark = wh.spark
     batch_ids = sorted(batch_ids)
@@ -145,6 +149,8 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     shared_dir(spark)
     # Validation runs once: later steps read the checkpointed records.
     recs = records.where(F.col("batch_id").isin(*batch_ids)).checkpoint(eager=True)
+    if valid_col is not None:
+        recs = recs.where(F.col(valid_col)).drop(valid_col, "reasons")
     micros = F.unix_micros(F.col("asof").cast("timestamp"))
     bounds = recs.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     if bounds["lo"] is None:
@@ -221,12 +227,13 @@ def pending_batches(wh: Warehouse, records: DataFrame) -> list[int]:
     return sorted(r[0] for r in ids.collect())
 
 
-def load_in_chunks(wh: Warehouse, records: DataFrame, position: list[str], chunk: int = 256) -> list[int]:
+def load_in_chunks(wh: Warehouse, records: DataFrame, position: list[str], chunk: int = 256,
+                   valid_col: str | None = None) -> list[int]:
     """Load every pending batch in ascending order, ``chunk`` batches per committed pass.
 
     A stop between passes resumes after the last committed batch.
     """
     pending = pending_batches(wh, records)
     for i in range(0, len(pending), chunk):
-        load_batches(wh, records, pending[i:i + chunk], position)
+        load_batches(wh, records, pending[i:i + chunk], position, valid_col)
     return pending

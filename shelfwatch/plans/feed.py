@@ -65,10 +65,14 @@ def validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- one batch
 
+def checked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed record, typed and checked, with its batch id (``valid`` and ``reasons``)."""
+    return validate_records(_feed(spark, tables_dir), keep=["batch_id", "run_arg"])
+
+
 def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed records, typed, with their batch id."""
-    checked = validate_records(_feed(spark, tables_dir), keep=["batch_id", "run_arg"])
-    return checked.where("valid").drop("valid", "reasons")
+    return checked_feed(spark, tables_dir).where("valid").drop("valid", "reasons")
 
 
 def latest_batch(spark: SparkSession, tables_dir: str) -> int:
@@ -147,7 +151,7 @@ def load_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = None
     if batch_id is None:
         batch_id = latest_batch(spark, tables_dir)
     wh = _warehouse(spark, tables_dir, "load-batch")
-    load_batches(wh, valid_feed(spark, tables_dir), [batch_id], FEED_POSITION)
+    load_batches(wh, checked_feed(spark, tables_dir), [batch_id], FEED_POSITION, valid_col="valid")
     return wh.delta("loaded_facts").where(F.col("batch_id") == batch_id).select(*LOAD_COLUMNS)
 
 
@@ -156,7 +160,7 @@ def table_append(spark: SparkSession, tables_dir: str, batch_id: int | None = No
     if batch_id is None:
         batch_id = latest_batch(spark, tables_dir)
     wh = _warehouse(spark, tables_dir, "table-append")
-    load_batches(wh, valid_feed(spark, tables_dir), [batch_id], FEED_POSITION)
+    load_batches(wh, checked_feed(spark, tables_dir), [batch_id], FEED_POSITION, valid_col="valid")
     return wh.table("sku_status")
 
 
@@ -165,7 +169,7 @@ def catalog_merge(spark: SparkSession, tables_dir: str, batch_id: int | None = N
     if batch_id is None:
         batch_id = latest_batch(spark, tables_dir)
     wh = _warehouse(spark, tables_dir, "catalog-merge")
-    load_batches(wh, valid_feed(spark, tables_dir), [batch_id], FEED_POSITION)
+    load_batches(wh, checked_feed(spark, tables_dir), [batch_id], FEED_POSITION, valid_col="valid")
     return wh.table("catalog_items")
 
 
@@ -177,7 +181,7 @@ def multi_batch_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     """
     wh = (Warehouse(spark, warehouse_dir, seed_dir=tables_dir).init() if warehouse_dir
           else _warehouse(spark, tables_dir, "multi-batch"))
-    load_in_chunks(wh, valid_feed(spark, tables_dir), FEED_POSITION)
+    load_in_chunks(wh, checked_feed(spark, tables_dir), FEED_POSITION, valid_col="valid")
     return wh.delta("sku_specs").select("specs_id", "platform_id", "item_id", "color", "size", "batch_id")
 
 
@@ -189,11 +193,11 @@ def variant_feed_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     """
     wh = (Warehouse(spark, warehouse_dir, seed_dir=tables_dir).init() if warehouse_dir
           else _warehouse(spark, tables_dir, "feed-load"))
-    checked = validate_records(_feed(spark, tables_dir), keep=["batch_id", "run_arg"])
+    checked = checked_feed(spark, tables_dir)
     (checked.where(~F.col("valid")).select("batch_id", "run_arg", "platform", "asof", "reasons")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(f"{wh.root}/feed_quarantine"))
-    load_in_chunks(wh, checked.where("valid").drop("valid", "reasons"), FEED_POSITION)
+    load_in_chunks(wh, checked, FEED_POSITION, valid_col="valid")
     per_batch = checked.groupBy("batch_id").agg(
         F.count_if(F.col("valid")).alias("accepted"), F.count_if(~F.col("valid")).alias("rejected"))
     items = wh.delta("catalog_items").groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_items"))

@@ -135,9 +135,8 @@ def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     wh = Warehouse(spark, warehouse_dir or fresh_workspace(spark, "feed-stream"), seed_dir=tables_dir).init()
 
     def load(batch: DataFrame, epoch: int) -> None:
-        checked = validate_records(batch, keep=["run_arg"])
-        valid = checked.where("valid").drop("valid", "reasons").withColumn("batch_id", F.lit(epoch + 1))
-        load_batches(wh, valid, [epoch + 1], FEED_POSITION)
+        checked = validate_records(batch, keep=["run_arg"]).withColumn("batch_id", F.lit(epoch + 1))
+        load_batches(wh, checked, [epoch + 1], FEED_POSITION, valid_col="valid")
 
     query = (
         spark.readStream.schema(schemas.SCRAPED_VARIANTS).option("maxFilesPerTrigger", 1)
