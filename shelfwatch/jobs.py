@@ -143,3 +143,16 @@ def orphan_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of SKU ids missing from the SKU dimension."""
     t = _tables(spark, tables_dir)
     return quality.orphan_status(t.sku_status, t.sku_specs)
+
+
+# --------------------------------------------------------------------------- reports
+
+def sku_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting, snapshot and change counts and current state of every described SKU."""
+    t = _tables(spark, tables_dir)
+    return history.sku_lifecycle(t.sku_status, _descriptions(t))
+
+
+def price_drop_report(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
+    """Latest changes that cut the current price by at least a share (10% by default)."""
+    return history.price_drop_report(detect_changes(spark, tables_dir), min_share)

@@ -254,3 +254,44 @@ def status_order_anomalies(status: DataFrame, buckets: int | None = None) -> Dat
     prev = with_previous(status.select(*STATUS_COLUMNS), ["asof"], buckets)
     return prev.where(F.col("asof") < F.col("previous_asof")).select(
         "status_id", "specs_id", "previous_status_id", "asof", "previous_asof")
+
+
+# --------------------------------------------------------------------------- reports
+
+LIFECYCLE_COLUMNS = [
+    "specs_id", "platform", "name", "color", "size", "first_asof", "last_asof", "snapshots", "changes",
+    "current_price", "inventory", "in_stock",
+]
+
+
+def sku_lifecycle(status: DataFrame, descriptions: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per described SKU: first and last fetch time, snapshots, changes, and its current state.
+
+    Counts and the newest row (``max_by`` on ``status_id``) combine partially
+    before the shuffle; changes come from the range-split pair replay, so a
+    hot SKU never lands in one task.
+    """
+    per_sku = status.groupBy("specs_id").agg(
+        F.min("asof").alias("first_asof"), F.max("asof").alias("last_asof"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max_by(F.struct("current_price", "inventory", "in_stock"), "status_id").alias("_now"),
+    )
+    changes = change_pairs(status, buckets).groupBy("specs_id").agg(F.count(F.lit(1)).alias("changes"))
+    return (
+        per_sku.join(changes, "specs_id", "left")
+        .join(descriptions.select("specs_id", "platform", "name", "color", "size"), "specs_id")
+        .select("specs_id", "platform", "name", "color", "size", "first_asof", "last_asof", "snapshots",
+                F.coalesce("changes", F.lit(0)).alias("changes"),
+                F.col("_now.current_price").alias("current_price"), F.col("_now.inventory").alias("inventory"),
+                F.col("_now.in_stock").alias("in_stock"))
+    )
+
+
+def price_drop_report(changes: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Latest changes whose current price fell by at least ``min_share`` of the previous price."""
+    share = F.lit(1.0) - F.col("new_price") / F.col("previous_price")
+    return changes.where(
+        (F.col("previous_price") > 0) & ~F.isnan("previous_price") & ~F.isnan("new_price")
+        & (F.col("new_price") <= F.col("previous_price") * F.lit(1.0 - min_share))
+    ).select("specs_id", "platform", "name", "brand", "url", "color", "size", "previous_price", "new_price",
+             share.alias("drop_share"), "previous_asof", "new_asof")

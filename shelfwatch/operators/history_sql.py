@@ -155,3 +155,25 @@ SELECT status_id,
        CASE WHEN isnan(current_price) THEN NULL ELSE current_price END AS current_price
 FROM sku_status
 """
+
+SKU_LIFECYCLE_SQL = f"""
+WITH {_PREV.strip()}, {_ITEMS_ONE.strip()},
+agg AS (
+  SELECT specs_id, min("asof") AS first_asof, max("asof") AS last_asof, count(*) AS snapshots,
+         arg_max(struct_pack(p := current_price, i := inventory, s := in_stock), status_id) AS cur
+  FROM sku_status GROUP BY specs_id),
+ch AS (
+  SELECT specs_id, count(*) AS changes FROM prev c
+  WHERE c.previous_status_id IS NOT NULL AND ({_CHANGED}) GROUP BY specs_id)
+SELECT a.specs_id, d.platform, d.name, d.color, d.size, a.first_asof, a.last_asof, a.snapshots,
+       coalesce(ch.changes, 0) AS changes, a.cur.p AS current_price, a.cur.i AS inventory, a.cur.s AS in_stock
+FROM agg a JOIN described d ON d.specs_id = a.specs_id LEFT JOIN ch ON ch.specs_id = a.specs_id
+"""
+
+PRICE_DROP_REPORT_SQL = f"""
+SELECT specs_id, platform, name, brand, url, color, size, previous_price, new_price,
+       1.0 - new_price / previous_price AS drop_share, previous_asof, new_asof
+FROM ({DETECT_CHANGES_SQL})
+WHERE previous_price > 0 AND NOT isnan(previous_price) AND NOT isnan(new_price)
+  AND new_price <= previous_price * 0.9
+"""
