@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.compare import inventory_changed, is_close, price_changed
+from shelfwatch.operators.sequence import range_bounds, range_of
 from shelfwatch.schemas import ALERT_COLUMNS, ALERT_DESCRIPTIVE
 
 STATUS_COLUMNS = ["status_id", "specs_id", "original_price", "current_price", "inventory", "in_stock", "asof"]
@@ -153,16 +154,6 @@ def latest_snapshot(status: DataFrame, descriptions: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- every pair
 
-def _bucket_width(status: DataFrame, buckets: int) -> tuple[int, int]:
-    """Origin and width of ``buckets`` equal ``status_id`` ranges (one tiny aggregate)."""
-    row = status.agg(F.min("status_id").alias("lo"), F.max("status_id").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0, 1
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return lo, width
-
-
 def with_previous(status: DataFrame, columns: list[str], buckets: int | None = None) -> DataFrame:
     """Every fact that has an earlier fact of its SKU, with that predecessor's columns.
 
@@ -180,8 +171,8 @@ def with_previous(status: DataFrame, columns: list[str], buckets: int | None = N
     if buckets is None:
         buckets = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = ["status_id"] + [c for c in columns if c != "status_id"]
-    lo, width = _bucket_width(status, buckets)
-    staged = status.withColumn("_bucket", F.floor((F.col("status_id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    bounds = range_bounds(status, F.col("status_id"), buckets) or []
+    staged = status.withColumn("_bucket", range_of(F.col("status_id"), bounds))
     w = Window.partitionBy("specs_id", "_bucket").orderBy("status_id")
     framed = staged.select(
         "*",

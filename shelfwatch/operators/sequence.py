@@ -2,8 +2,10 @@
 
 Surrogate ids must rise in arrival order. ``row_number()`` over an unpartitioned
 window would move every row to one task. Instead rows are cut into ranges of
-the leading order column; the small table of per-range counts gives each
-range its offset, and ``row_number()`` runs within each range in parallel.
+the leading order key at approximate quantiles, so ranges hold similar numbers
+of rows whatever the key's distribution; the small table of per-range counts
+gives each range its offset, and ``row_number()`` runs within each range in
+parallel.
 """
 
 from __future__ import annotations
@@ -20,6 +22,26 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def range_bounds(df: DataFrame, key: Column, ranges: int) -> list | None:
+    """Cut points splitting ``key`` into about ``ranges`` equally filled ranges (None for no rows).
+
+    Approximate quantiles from one aggregate; the list has fewer than
+    ``ranges`` values, so it is small enough to inline as a literal.
+    """
+    qs = [i / ranges for i in range(1, ranges)]
+    row = df.agg(F.percentile_approx(key, qs, 10000).alias("b"), F.count(key).alias("n")).first()
+    if not row["n"]:
+        return None
+    return sorted(set(row["b"] or []))
+
+
+def range_of(key: Column, bounds: list) -> Column:
+    """Index of the range holding ``key``: how many cut points are at or below it."""
+    if not bounds:
+        return F.lit(0).cast("long")
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= key)).cast("long")
+
+
 def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
                   ranges: int | None = None, range_key: Column | None = None,
                   partition_cols: list[str] | None = None) -> DataFrame:
@@ -37,12 +59,10 @@ def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
         ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = range_key if range_key is not None else _numeric(df, order_cols[0])
     staged = df.withColumn("_seq_key", key)
-    row = staged.agg(F.min("_seq_key").alias("lo"), F.max("_seq_key").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
+    bounds = range_bounds(staged, F.col("_seq_key"), ranges)
+    if bounds is None:
         return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    staged = staged.withColumn("_seq_range", F.floor((F.col("_seq_key") - F.lit(lo)) / F.lit(width)).cast("long"))
+    staged = staged.withColumn("_seq_range", range_of(F.col("_seq_key"), bounds))
     counts = staged.groupBy(*groups, "_seq_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -70,12 +90,10 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     spark = df.sparkSession
     if ranges is None:
         ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
+    bounds = range_bounds(df, F.col(order_col), ranges)
+    if bounds is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value_col].dataType))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    staged = df.withColumn("_rm_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    staged = df.withColumn("_rm_range", range_of(F.col(order_col), bounds))
     maxima = staged.groupBy("_rm_range").agg(F.max(value_col).alias("_rm_max"))
     carried = maxima.select(
         "_rm_range",
