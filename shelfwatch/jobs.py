@@ -156,3 +156,9 @@ def sku_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_drop_report(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
     """Latest changes that cut the current price by at least a share (10% by default)."""
     return history.price_drop_report(detect_changes(spark, tables_dir), min_share)
+
+
+def restock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every return to stock of a described SKU, with how long it had been sold out."""
+    t = _tables(spark, tables_dir)
+    return history.restock_report(t.sku_status, _descriptions(t))

@@ -286,3 +286,39 @@ def price_drop_report(changes: DataFrame, min_share: float = 0.1) -> DataFrame:
         & (F.col("new_price") <= F.col("previous_price") * F.lit(1.0 - min_share))
     ).select("specs_id", "platform", "name", "brand", "url", "color", "size", "previous_price", "new_price",
              share.alias("drop_share"), "previous_asof", "new_asof")
+
+
+RESTOCK_COLUMNS = [
+    "specs_id", "platform", "name", "color", "size", "restock_status_id", "sold_out_since", "restocked_at",
+    "sold_out_hours",
+]
+
+
+def restock_report(status: DataFrame, descriptions: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Every return to stock, with when the SKU sold out and for how many hours.
+
+    Stock flips are the consecutive pairs whose ``in_stock`` differs; a
+    restock's sell-out time is the fetch time of the flip before it, or the
+    SKU's first fetch time when it was sold out from its first sighting.
+    Both steps use the range-split pair replay, so hot SKUs spread.
+    """
+    pairs = consecutive_pairs(status.select(*STATUS_COLUMNS), buckets)
+    flips = pairs.where(F.col("previous_in_stock") != F.col("new_in_stock")).select(
+        "specs_id", F.col("new_status_id").alias("status_id"), "new_in_stock", F.col("new_asof").alias("asof"))
+    with_prior = with_previous(flips, ["asof"], buckets)
+    first_flips = flips.join(with_prior.select("status_id"), "status_id", "left_anti")
+    first_seen = status.groupBy("specs_id").agg(F.min_by("asof", "status_id").alias("first_asof"))
+    restocks = (
+        with_prior.select("specs_id", "status_id", "new_in_stock", "asof", F.col("previous_asof").alias("since"))
+        .unionByName(first_flips.select("specs_id", "status_id", "new_in_stock", "asof",
+                                        F.lit(None).cast("timestamp_ntz").alias("since")))
+        .where(F.col("new_in_stock"))
+        .join(first_seen, "specs_id")
+        .withColumn("since", F.coalesce("since", "first_asof"))
+    )
+    hours = (F.unix_micros(F.col("asof").cast("timestamp")) - F.unix_micros(F.col("since").cast("timestamp"))) / 3.6e9
+    return restocks.join(descriptions.select("specs_id", "platform", "name", "color", "size"), "specs_id").select(
+        "specs_id", "platform", "name", "color", "size", F.col("status_id").alias("restock_status_id"),
+        F.col("since").alias("sold_out_since"), F.col("asof").alias("restocked_at"),
+        hours.alias("sold_out_hours"),
+    )

@@ -177,3 +177,17 @@ FROM ({DETECT_CHANGES_SQL})
 WHERE previous_price > 0 AND NOT isnan(previous_price) AND NOT isnan(new_price)
   AND new_price <= previous_price * 0.9
 """
+
+RESTOCK_REPORT_SQL = f"""
+WITH {_PREV.strip()}, {_ITEMS_ONE.strip()},
+flips AS (
+  SELECT specs_id, status_id, in_stock, "asof",
+         lag("asof") OVER (PARTITION BY specs_id ORDER BY status_id) AS since
+  FROM prev WHERE previous_status_id IS NOT NULL AND previous_in_stock <> in_stock),
+first_seen AS (SELECT specs_id, arg_min("asof", status_id) AS first_asof FROM sku_status GROUP BY specs_id)
+SELECT f.specs_id, d.platform, d.name, d.color, d.size, f.status_id AS restock_status_id,
+       coalesce(f.since, s.first_asof) AS sold_out_since, f."asof" AS restocked_at,
+       (epoch_us(f."asof") - epoch_us(coalesce(f.since, s.first_asof))) / 3.6e9 AS sold_out_hours
+FROM flips f JOIN first_seen s ON s.specs_id = f.specs_id JOIN described d ON d.specs_id = f.specs_id
+WHERE f.in_stock
+"""
