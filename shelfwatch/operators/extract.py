@@ -229,12 +229,12 @@ def observations_from(checked: DataFrame, extra: list[str] | None = None) -> Dat
 
 
 def quarantine_from(fields: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per rejected page with the first reason that applies."""
+    """One row per rejected page with the first reason that applies, and the page's stored target and time."""
     early = fields.where(F.col("pre_reason").isNotNull()).select(
         "page_id", "platform", "run_arg", "asof", F.col("pre_reason").alias("reason"))
-    late = checked.where(F.col("page_bad")).groupBy("page_id").agg(
-        F.first("platform").alias("platform"), F.first("run_arg").alias("run_arg"), F.first("asof").alias("asof"),
-    ).select("page_id", "platform", "run_arg", "asof", F.lit("invalid_record").alias("reason"))
+    bad = checked.where(F.col("page_bad")).select("page_id").distinct()
+    late = fields.join(bad, "page_id", "left_semi").select(
+        "page_id", "platform", "run_arg", "asof", F.lit("invalid_record").alias("reason"))
     return early.unionByName(late)
 
 

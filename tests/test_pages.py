@@ -64,7 +64,9 @@ def pages(spark):
 @pytest.fixture(scope="module")
 def outputs(pages):
     obs, quarantine = extract.pages_to_observations(pages)
-    return [r.asDict() for r in obs.collect()], {r.page_id: r.reason for r in quarantine.collect()}
+    rows = quarantine.collect()
+    assert all(r.platform is not None and r.run_arg is not None and r.asof == T0 for r in rows)
+    return [r.asDict() for r in obs.collect()], {r.page_id: r.reason for r in rows}
 
 
 def test_regular_price_page(outputs):
