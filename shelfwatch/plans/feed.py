@@ -193,8 +193,11 @@ def variant_feed_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     """
     wh = (Warehouse(spark, warehouse_dir, seed_dir=tables_dir).init() if warehouse_dir
           else _warehouse(spark, tables_dir, "feed-load"))
-    checked = checked_feed(spark, tables_dir)
-    (checked.where(~F.col("valid")).select("batch_id", "run_arg", "platform", "asof", "reasons")
+    raw = _feed(spark, tables_dir).withColumns({"feed_platform": F.col("platform"), "feed_asof": F.col("asof")})
+    checked = validate_records(raw, keep=["batch_id", "run_arg", "feed_platform", "feed_asof"])
+    (checked.where(~F.col("valid"))
+     .select("batch_id", "run_arg", F.col("feed_platform").alias("platform"), F.col("feed_asof").alias("asof"),
+             "reasons")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(f"{wh.root}/feed_quarantine"))
     load_in_chunks(wh, checked, FEED_POSITION, valid_col="valid")
