@@ -256,9 +256,17 @@ def staged_pages(pages: DataFrame, registry: Registry | None = None) -> DataFram
     return page_fields(distinct_walked(pages, registry), registry).drop("regular", "struck", "sale", "marked_id")
 
 
-def split_staged(fields: DataFrame, registry: Registry | None = None) -> tuple[DataFrame, DataFrame]:
-    """(observations with ``run_id``, quarantine) from already written page fields."""
+def split_staged(fields: DataFrame, registry: Registry | None = None,
+                 checked_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(observations with ``run_id``, quarantine) from already written page fields.
+
+    With ``checked_path`` the checked records are written there once and both
+    outputs read them, so record checks run once.
+    """
     checked = validated_variants(fields, registry)
+    if checked_path is not None:
+        checked.write.mode("overwrite").parquet(checked_path)
+        checked = fields.sparkSession.read.parquet(checked_path)
     return observations_from(checked, ["run_id"]), quarantine_from(fields, checked)
 
 

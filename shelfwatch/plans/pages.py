@@ -67,7 +67,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_dir: str,
     staged = extract.staged_pages(pages, registry)
     staged.write.mode("overwrite").parquet(f"{out_dir}/walked_pages")
     fields = spark.read.parquet(f"{out_dir}/walked_pages")
-    obs, quarantine = extract.split_staged(fields, registry)
+    obs, quarantine = extract.split_staged(fields, registry, checked_path=f"{out_dir}/checked_records")
     obs.write.mode("overwrite").parquet(f"{out_dir}/observations")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/page_quarantine")
     return spark.read.parquet(f"{out_dir}/observations"), spark.read.parquet(f"{out_dir}/page_quarantine")

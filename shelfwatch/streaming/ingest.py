@@ -53,7 +53,7 @@ def run_page_stream(spark: SparkSession, source: tuple[str, str], out: str, file
         staged = extract.staged_pages(fresh)
         _write_epoch(staged.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
         fields = spark.read.parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
-        obs, quarantine = extract.split_staged(fields)
+        obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
         _write_epoch(obs.withColumn("epoch", F.lit(epoch)), f"{out}/observations")
         _write_epoch(quarantine.withColumn("epoch", F.lit(epoch)), f"{out}/page_quarantine")
 
@@ -107,7 +107,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         staged = extract.staged_pages(fresh)
         _write_epoch(staged.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
         fields = spark.read.parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
-        obs, quarantine = extract.split_staged(fields)
+        obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
         write_run_table(quarantine.withColumn("batch_id", F.lit(key)), wh.path("page_quarantine"))
         load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
         write_run_table(touched_alerts(wh, key).withColumn("batch_id", F.lit(key)), wh.path("alerts"))
