@@ -23,7 +23,7 @@ order, which is exactly what loading them one after another would give.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +51,13 @@ LOADED_FACTS = T.StructType([
     T.StructField("asof", T.TimestampNTZType()),
 ])
 
-LOADS_LOG = T.StructType([T.StructField("records", T.LongType())])
+# Commit log: one row per loaded batch with its record count and the largest ids after it.
+LOADS_LOG = T.StructType([
+    T.StructField("records", T.LongType()),
+    T.StructField("top_platform_id", T.LongType()),
+    T.StructField("top_specs_id", T.LongType()),
+    T.StructField("top_status_id", T.LongType()),
+])
 
 TABLE_SCHEMAS = {
     **{name: schemas.TABLES[name] for name in DIMENSIONS},
@@ -123,6 +129,22 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
+def top_ids(wh: Warehouse, before: int) -> tuple[int, int, int]:
+    """Largest platform, SKU and fact ids stored before batch ``before``.
+
+    Read from the commit log when an earlier batch is committed (a tiny
+    table), so a load does not scan the fact history; otherwise from the
+    tables themselves.
+    """
+    marks = wh.delta("_loads", before=before).agg(
+        F.max("top_platform_id"), F.max("top_specs_id"), F.max("top_status_id")).first()
+    if marks[0] is not None:
+        return int(marks[0]), int(marks[1]), int(marks[2])
+    return (max_id(wh.table("platforms", before=before), "platform_id"),
+            max_id(wh.table("sku_specs", before=before), "specs_id"),
+            max_id(wh.table("sku_status", before=before), "status_id"))
+
+
 def arrival_key(batch_ids: list[int], batch: Column, asof: Column, lo: int, span: int) -> Column:
     """A numeric key that never decreases along (batch, fetch time) order, for cutting id ranges."""
     idx = F.array_position(F.array(*[F.lit(b) for b in batch_ids]), batch)
@@ -158,6 +180,8 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     lo_us, span = int(bounds["lo"]), int(bounds["hi"] - bounds["lo"] + 1)
     arrival = F.struct("batch_id", "asof", *position)
 
+    top_p, top_s, top_f = top_ids(wh, first)
+
     # platforms
     stored_p = wh.table("platforms", before=first)
     fresh_p = (
@@ -167,7 +191,6 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     )
     fresh_p = with_sequence(fresh_p, ["batch_id", "_asof", "platform"], "_rank",
                             range_key=F.col("batch_id"))
-    top_p = max_id(stored_p, "platform_id")
     wh.write("platforms", fresh_p.select((F.lit(top_p) + F.col("_rank")).alias("platform_id"), "platform",
                                          "batch_id"))
     all_p = wh.table("platforms", upto=batch_ids[-1]).where(
@@ -187,7 +210,6 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
 
     # SKUs: one id per natural key, the smallest when the store has several
     stored_s = wh.table("sku_specs", before=first).groupBy(*SKU_KEY).agg(F.min("specs_id").alias("specs_id"))
-    top_s = max_id(wh.table("sku_specs", before=first), "specs_id")
     fresh_s = (
         recs.groupBy(*SKU_KEY).agg(F.min(F.struct("batch_id", "asof")).alias("_a"))
         .join(stored_s.select(*SKU_KEY), SKU_KEY, "left_anti")
@@ -201,7 +223,6 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     ids = stored_s.select(*SKU_KEY, "specs_id", F.lit(None).cast("long").alias("_inserted_by")).unionByName(new_s)
 
     # facts: every record, numbered after all stored facts in arrival order
-    top_f = max_id(wh.table("sku_status", before=first), "status_id")
     facts = recs.join(ids, SKU_KEY).withColumns({
         "new_specs": F.coalesce(F.col("_inserted_by") == F.col("batch_id"), F.lit(False)),
         "original_price": F.when(~F.isnan("original_price"), F.col("original_price")),
@@ -214,8 +235,26 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     wh.write("loaded_facts", facts.withColumn("status_id", F.lit(top_f) + F.col("_rank")))
     loaded = wh.delta("loaded_facts").where(F.col("batch_id").isin(*batch_ids))
     wh.write("sku_status", loaded.select("status_id", "specs_id", *FACT_VALUES, "batch_id"))
-    counts = loaded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-    wh.write("_loads", counts)
+    wh.write("_loads", commit_marks(wh, loaded, batch_ids, (top_p, top_s, top_f)))
+
+
+def commit_marks(wh: Warehouse, loaded: DataFrame, batch_ids: list[int], tops: tuple[int, int, int]) -> DataFrame:
+    """Per loaded batch: its record count and the running largest ids up to and including it."""
+    spark = wh.spark
+    new_p = wh.delta("platforms").where(F.col("batch_id").isin(*batch_ids)).groupBy("batch_id").agg(
+        F.max("platform_id").alias("p"))
+    new_s = wh.delta("sku_specs").where(F.col("batch_id").isin(*batch_ids)).groupBy("batch_id").agg(
+        F.max("specs_id").alias("s"))
+    per_batch = loaded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), F.max("status_id").alias("f"))
+    ids = spark.createDataFrame([(b,) for b in batch_ids], "batch_id BIGINT")
+    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    marks = ids.join(per_batch, "batch_id", "left").join(new_p, "batch_id", "left").join(new_s, "batch_id", "left")
+    return marks.where(F.col("records").isNotNull()).select(
+        "batch_id", "records",
+        F.greatest(F.lit(tops[0]), F.coalesce(F.max("p").over(running), F.lit(tops[0]))).alias("top_platform_id"),
+        F.greatest(F.lit(tops[1]), F.coalesce(F.max("s").over(running), F.lit(tops[1]))).alias("top_specs_id"),
+        F.greatest(F.lit(tops[2]), F.coalesce(F.max("f").over(running), F.lit(tops[2]))).alias("top_status_id"),
+    )
 
 
 def pending_batches(wh: Warehouse, records: DataFrame) -> list[int]:
