@@ -63,8 +63,13 @@ TABLE_SCHEMAS = {
     **{name: schemas.TABLES[name] for name in DIMENSIONS},
     "loaded_facts": LOADED_FACTS,
     "_loads": LOADS_LOG,
+    # Newest fact of every SKU a batch touched (batch SEED_BATCH: the seed history's newest facts).
+    "last_facts": schemas.SKU_STATUS,
 }
 
+# Partition of ``last_facts`` holding the seed history's newest fact per SKU.
+SEED_BATCH = -1
+
 LOAD_COLUMNS = [f.name for f in LOADED_FACTS.fields]
 
 
@@ -235,9 +240,28 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     wh.write("loaded_facts", facts.withColumn("status_id", F.lit(top_f) + F.col("_rank")))
     loaded = wh.delta("loaded_facts").where(F.col("batch_id").isin(*batch_ids))
     wh.write("sku_status", loaded.select("status_id", "specs_id", *FACT_VALUES, "batch_id"))
+    wh.write("last_facts", newest_per_sku(wh.delta("sku_status").where(F.col("batch_id").isin(*batch_ids)),
+                                          ["batch_id"]))
     wh.write("_loads", commit_marks(wh, loaded, batch_ids, (top_p, top_s, top_f)))
 
 
+def newest_per_sku(facts: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """The highest-``status_id`` fact of every SKU (per group); combines partially before the shuffle."""
+    groups = list(groups or [])
+    values = [c for c in schemas.FACT_COLUMNS if c != "specs_id"]
+    newest = facts.groupBy(*groups, "specs_id").agg(F.max_by(F.struct("status_id", *values), "status_id").alias("_n"))
+    return newest.select(*groups, F.col("_n.status_id").alias("status_id"), "specs_id",
+                         *[F.col(f"_n.{c}").alias(c) for c in values])
+
+
+def seed_last_facts(wh: Warehouse) -> None:
+    """Write the seed history's newest fact per SKU once per warehouse (skipped when present)."""
+    if wh.seed_dir is None or wh.delta("last_facts").where(F.col("batch_id") == F.lit(SEED_BATCH)).limit(1).count():
+        return
+    seed = read_table(wh.spark, wh.seed_dir, "sku_status")
+    wh.write("last_facts", newest_per_sku(seed).withColumn("batch_id", F.lit(SEED_BATCH).cast("long")))
+
+
 def commit_marks(wh: Warehouse, loaded: DataFrame, batch_ids: list[int], tops: tuple[int, int, int]) -> DataFrame:
     """Per loaded batch: its record count and the running largest ids up to and including it."""
     spark = wh.spark
