@@ -1,9 +1,7 @@
-"""Runnable jobs over a folder of stored tables.
+"""Jobs over the stored fact history: change detection, reports and dimension-quality views.
 
 Each job takes a session and the folder holding the Parquet tables and
-returns a DataFrame. Jobs that write (loads, cycles, streams) write into a
-fresh folder under the session's shared checkpoint folder and return what
-they wrote, read back.
+returns a lazy DataFrame; none of them writes.
 """
 
 from __future__ import annotations

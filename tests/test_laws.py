@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwatch import jobs
+from shelfwatch.plans import history as jobs
 from shelfwatch.operators import history
 from shelfwatch.operators.warehouse import Warehouse, load_batches, load_in_chunks
 from shelfwatch.plans import cycle, feed, pages
