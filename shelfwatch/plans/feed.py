@@ -76,7 +76,9 @@ def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_batch(spark: SparkSession, tables_dir: str) -> int:
-    return int(_feed(spark, tables_dir).agg(F.max("batch_id")).first()[0])
+    """The newest feed batch (0, matching no record, when the feed is empty)."""
+    v = _feed(spark, tables_dir).agg(F.max("batch_id")).first()[0]
+    return int(v) if v is not None else 0
 
 
 def one_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     Returns the alerts of all epochs.
     """
     from shelfwatch.operators import digest
-    from shelfwatch.plans.cycle import touched_alerts, write_run_table
+    from shelfwatch.plans.cycle import ALERTS_SCHEMA, read_run_table, touched_alerts, write_run_table
 
     apply_job_conf(spark)
     wh = Warehouse(spark, warehouse_dir or fresh_workspace(spark, "ingest-stream"), seed_dir=tables_dir).init()
@@ -111,7 +111,8 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         write_run_table(quarantine.withColumn("batch_id", F.lit(key)), wh.path("page_quarantine"))
         load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
         write_run_table(touched_alerts(wh, key).withColumn("batch_id", F.lit(key)), wh.path("alerts"))
-        alerts = spark.read.parquet(wh.path("alerts")).where(F.col("batch_id") == key).drop("batch_id")
+        alerts = read_run_table(spark, wh.path("alerts"), ALERTS_SCHEMA).where(F.col("batch_id") == key).drop(
+            "batch_id")
         write_run_table(digest.alert_outbox(alerts, address).withColumn("batch_id", F.lit(key)), wh.path("outbox"))
 
     query = (
@@ -119,7 +120,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(wh.path("alerts"))
+    return read_run_table(spark, wh.path("alerts"), ALERTS_SCHEMA)
 
 
 def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -155,3 +155,17 @@ def test_loader_keys_items_by_platform_and_id_and_dedupes_skus(spark):
     desc = dimensions.sku_descriptions(wh.table("sku_specs"), wh.table("catalog_items"), wh.table("platforms"))
     alerts = history.detect_changes(wh.table("sku_status"), desc).collect()
     assert [(a.specs_id, a.previous_price, a.new_price, a.name) for a in alerts] == [(100, 1.0, 2.0, "n")]
+
+
+def test_empty_tables_give_empty_results(spark):
+    """No pages, no feed and no history: every job returns no rows and queues nothing."""
+    from shelfwatch.plans import cycle, feed, history as history_jobs, pages
+
+    empty = tempfile.mkdtemp(prefix="empty-tables-")
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{empty}/{name}.parquet")
+    jobs_to_run = [history_jobs.detect_changes, history_jobs.change_history, pages.pages_to_observations,
+                   pages.page_quarantine, feed.load_batch, feed.multi_batch_load, cycle.run_cycle,
+                   cycle.alert_outbox, cycle.outbox_history]
+    for job in jobs_to_run:
+        assert job(spark, empty).count() == 0, job.__name__
