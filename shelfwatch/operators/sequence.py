@@ -36,10 +36,19 @@ def range_bounds(df: DataFrame, key: Column, ranges: int) -> list | None:
 
 
 def range_of(key: Column, bounds: list) -> Column:
-    """Index of the range holding ``key``: how many cut points are at or below it."""
+    """Index of the range holding ``key``: how many cut points are at or below it.
+
+    A binary search over the cut points, which form one constant array: twice
+    as many ranges cost one more step per row. A null key is in range 0.
+    """
     if not bounds:
         return F.lit(0).cast("long")
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= key)).cast("long")
+    cuts = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
+    ).cast("long")
 
 
 def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
