@@ -129,26 +129,30 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
 
     links = None
     labels = buckets.select("node", F.col("node").alias("label")).distinct()
-    used = None
+    state = buckets.withColumn("used", F.lit(False))
     for step in range(1000):
-        open_ = buckets.join(labels, "node")
-        free = open_ if used is None else open_.join(used, ["key", "node"], "left_anti")
-        heads = free.groupBy("key").agg(F.max(F.struct("met", "node", "label")).alias("head")).select("key", "head.node", "head.label")
-        heads = work.keep(heads, f"heads-{step}")
-        pairs = open_.join(heads.select("key", F.col("node").alias("head"), F.col("label").alias("head_label")), "key").where(
-            "label != head_label").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+        labelled = state.join(labels, "node")
+        heads = work.keep(labelled.groupBy("key").agg(
+            F.max(F.when(~F.col("used"), F.struct("met", "node", "label"))).alias("head"),
+            (F.min("label") != F.max("label")).alias("mixed"),
+        ).where("mixed and head is not null").select("key", "head"), f"heads-{step}")
+        compared = work.keep(labelled.join(heads, "key"), f"compared-{step}")
+        pairs = compared.where("label != head.label").select(
+            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         found = work.keep(_verified(pairs, sequences, at_least), f"links-{step}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
         known = components(links, work, f"components-{step}")
         labels = buckets.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-        used = heads.select("key", "node") if used is None else used.unionAll(heads.select("key", "node"))
+        # Buckets of a single class have dropped out.
+        state = compared.select("key", "node", "met", (F.col("used") | (F.col("node") == F.col("head.node"))).alias("used"))
 
     label = F.coalesce("label", "node").alias("label")
     classes = distinct.select("h1", "h2", "node").join(labels, "node", "left").select("h1", "h2", label)
     rows = work.keep(sketched.select("row", "h1", "h2").join(classes, ["h1", "h2"]).select("row", "label"), "classes")
-    firsts = rows.groupBy("label").agg(F.min("row").alias("first_row"), F.min("row.id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+    firsts = work.keep(rows.groupBy("label").agg(
+        F.min("row").alias("first_row"), F.min("row.id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "firsts")
     return rows.join(firsts, "label").select("row", F.col("row.id").alias(id_col), "class_id", "first_row", "copies")
 
 
