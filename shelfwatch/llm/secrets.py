@@ -85,7 +85,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         F.count(F.lit(1)).alias("owners"))
     repositories = listed.groupBy("value", "repository").agg(F.count(F.lit(1)).alias("places")).groupBy("value").agg(
         F.count(F.lit(1)).alias("repositories"))
-    spread = owners.join(repositories, "value").withColumn("copied", F.col("owners") >= COPIED_OWNERS)
+    spread = work.keep(owners.join(repositories, "value").withColumn("copied", F.col("owners") >= COPIED_OWNERS), "spread")
     judged = listed.select("row", "start", "kind", "end", "value").join(spread, "value").where(
         f"kind < {KINDS.index('token')} or not copied")
     secrets = judged.groupBy("row").agg(F.sort_array(F.collect_set(
