@@ -39,10 +39,19 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "catalog_items"
     return df.select(*[f.name for f in schemas.TABLES[name].fields])
 
 
-def stream_source(tables_dir: str, name: str) -> tuple[str, str]:
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """(folder, file pattern) of a table's files for a file stream source.
 
-    A stream watches a folder; the pattern picks the table's own files in it
-    (``name.parquet`` or ``name*.parquet`` for landed parts).
+    A table that is a folder of part files is that folder. Otherwise its files
+    lie in the tables folder (``name.parquet`` or ``name*.parquet`` for landed
+    parts). A table without any file raises an error, as its stream would stay
+    empty without a sign.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table = path(table_path(tables_dir, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return table_path(tables_dir, name), "*.parquet"
+    if not files.globStatus(path(f"{tables_dir.rstrip('/')}/{name}*.parquet")):
+        raise FileNotFoundError(f"no files of table {name} in {tables_dir}")
     return tables_dir.rstrip("/"), f"{name}*.parquet"

@@ -2,14 +2,12 @@
 
 Each SKU's last snapshot is kept as streaming state with
 ``applyInPandasWithState``: a micro-batch's rows of one SKU are sorted by
-``status_id``, rows at or below the stored id are ignored (a replayed file
-adds nothing), and every consecutive pair that differs is emitted once, in
-append mode. No state expires: evicting a SKU would turn its next change into
+``status_id``, and every consecutive pair that differs is emitted once, in
+append mode. A row at or below the stored id arrived late (or twice): it is
+passed on as a mark without a previous id, and the changes of just the marked
+SKUs are computed again from the stored facts when the stream has caught up. No state expires: evicting a SKU would turn its next change into
 a first sighting. The group a state call sees is bounded by the micro-batch,
 which the source limits with ``maxFilesPerTrigger``.
-
-Facts of one SKU must arrive in ``status_id`` order across micro-batches, as
-an append-only fact table guarantees.
 """
 
 from __future__ import annotations
@@ -52,7 +50,11 @@ def emit_changes(key, chunks, state):
     frame = pd.concat(list(chunks), ignore_index=True)
     if state.exists:
         last = state.get
-        frame = frame[frame["status_id"] > last[0]]
+        late = frame["status_id"] <= last[0]
+        if late.any():
+            mark = dict.fromkeys(CHANGE_COLUMNS, [None])
+            yield pd.DataFrame(mark | {"specs_id": [key[0]], "new_status_id": [int(frame.loc[late, "status_id"].min())]})
+        frame = frame[~late]
     else:
         last = None
     frame = frame.sort_values("status_id", kind="stable")
@@ -129,13 +131,18 @@ def run_change_stream(spark: SparkSession, source: tuple[str, str], out_dir: str
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{out_dir}/changes")
+    emitted = spark.read.schema(CHANGE_SCHEMA).parquet(f"{out_dir}/changes")
+    late = emitted.where("previous_status_id is null").select("specs_id").distinct()
+    folder, pattern = source
+    facts = spark.read.schema(schemas.SKU_STATUS).option("pathGlobFilter", pattern).parquet(folder)
+    again = history.change_pairs(facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"]))
+    return emitted.join(late, "specs_id", "left_anti").select(*CHANGE_COLUMNS).unionByName(again.select(*CHANGE_COLUMNS))
 
 
 def stream_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of the stored fact table, computed as a stream."""
     out = fresh_workspace(spark, "change-stream")
-    return run_change_stream(spark, stream_source(tables_dir, "sku_status"), out)
+    return run_change_stream(spark, stream_source(spark, tables_dir, "sku_status"), out)
 
 
 def stream_outbox(spark: SparkSession, tables_dir: str, address: str = "alerts@example.com") -> DataFrame:
@@ -149,13 +156,15 @@ def stream_outbox(spark: SparkSession, tables_dir: str, address: str = "alerts@e
     desc = sku_descriptions(t.sku_specs, t.catalog_items, t.platforms)
 
     def deliver(batch: DataFrame, epoch: int) -> None:
-        described = history.describe(batch, desc)
+        batch.persist()
+        described = history.describe(batch.where("previous_status_id is not null"), desc)
         msgs = digest.alert_outbox(described, address).withColumn("epoch", F.lit(epoch))
         (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
          .parquet(f"{out}/outbox"))
+        batch.unpersist()
 
     query = (
-        change_stream(read_fact_stream(spark, stream_source(tables_dir, "sku_status")))
+        change_stream(read_fact_stream(spark, stream_source(spark, tables_dir, "sku_status")))
         .writeStream.foreachBatch(deliver).option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True).start()
     )

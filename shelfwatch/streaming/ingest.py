@@ -73,12 +73,12 @@ OBS_SCHEMA = (
 
 
 def stream_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_page_stream(spark, stream_source(tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
+    out = run_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
     return spark.read.schema(OBS_SCHEMA).parquet(f"{out}/observations").select(*extract.OBSERVATION_OUT)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_page_stream(spark, stream_source(tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
+    out = run_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/page_quarantine").select(
         *extract.QUARANTINE_COLUMNS)
 
@@ -116,7 +116,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         write_run_table(digest.alert_outbox(alerts, address).withColumn("batch_id", F.lit(key)), wh.path("outbox"))
 
     query = (
-        read_page_stream(spark, stream_source(tables_dir, "product_pages")).writeStream.foreachBatch(cycle)
+        read_page_stream(spark, stream_source(spark, tables_dir, "product_pages")).writeStream.foreachBatch(cycle)
         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -141,8 +141,8 @@ def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
 
     query = (
         spark.readStream.schema(schemas.SCRAPED_VARIANTS).option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", stream_source(tables_dir, "scraped_variants")[1])
-        .parquet(stream_source(tables_dir, "scraped_variants")[0])
+        .option("pathGlobFilter", stream_source(spark, tables_dir, "scraped_variants")[1])
+        .parquet(stream_source(spark, tables_dir, "scraped_variants")[0])
         .writeStream.foreachBatch(load).option("checkpointLocation", f"{wh.root}/_checkpoint")
         .trigger(availableNow=True).start()
     )

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import history as jobs
@@ -46,6 +47,29 @@ def test_change_stream_equals_replay_across_restart(spark, sf0001):
     assert spark_rows(streamed.select(*changes.CHANGE_COLUMNS)) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
 
 
+def test_late_facts_lose_no_change(spark, sf0001):
+    """Facts dealt round-robin over the files arrive out of order, with a restart in between."""
+    folder = tempfile.mkdtemp(prefix="dealt-")
+    read_table(spark, sf0001, "sku_status").repartition(4).write.parquet(f"{folder}/all")
+    files = [f"{folder}/all/{f}" for f in os.listdir(f"{folder}/all") if f.endswith(".parquet")]
+    assert len(files) == 4
+    src, out = tempfile.mkdtemp(prefix="facts-"), tempfile.mkdtemp(prefix="changes-")
+    for i, part in enumerate((files[: len(files) // 2], files[len(files) // 2 :])):
+        _land(part, src, start=1_700_000_000 + 1000 * i, prefix=f"{i}-")
+        streamed = changes.run_change_stream(spark, (src, "*.parquet"), out, files_per_trigger=2)
+    expected = history.change_pairs(read_table(spark, sf0001, "sku_status"))
+    assert spark_rows(streamed) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
+
+
+def test_streams_read_tables_stored_in_parts(spark, sf0001, tmp_path):
+    for name in ("sku_status", "sku_specs", "catalog_items", "platforms", "product_pages"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert spark_rows(changes.stream_changes(spark, str(tmp_path))) == spark_rows(changes.stream_changes(spark, sf0001))
+    assert spark_rows(ingest.stream_observations(spark, str(tmp_path))) == spark_rows(pages.pages_to_observations(spark, sf0001))
+    with pytest.raises(FileNotFoundError):
+        ingest.stream_variant_load(spark, str(tmp_path))
+
+
 def test_page_stream_equals_batch(spark, sf0001):
     folder, files = _landing(spark, sf0001, "product_pages", 3)
     src = tempfile.mkdtemp(prefix="pages-")
