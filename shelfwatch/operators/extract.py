@@ -29,7 +29,7 @@ PARSED_SCHEMA = (
     "page_id BIGINT, run_id BIGINT, platform STRING, run_arg STRING, asof TIMESTAMP_NTZ, "
     "html_state STRING, node_missing BOOLEAN, name STRING, brand STRING, "
     "regular STRING, struck STRING, sale STRING, marked_id STRING, "
-    "variants ARRAY<STRUCT<color: STRING, size: STRING, status: STRING, stock_text: STRING>>"
+    "variants ARRAY<STRUCT<color: STRING, size: STRING, status: STRING, stock_text: STRING>>, stock_lines ARRAY<STRING>"
 )
 
 RAW_COLUMNS = [
@@ -253,7 +253,7 @@ def pages_to_observations(pages: DataFrame, registry: Registry | None = None) ->
 def staged_pages(pages: DataFrame, registry: Registry | None = None) -> DataFrame:
     """The compact page fields of the distinct pages, ready to be written once and reused."""
     registry = registry or default_registry()
-    return page_fields(distinct_walked(pages, registry), registry).drop("regular", "struck", "sale", "marked_id")
+    return page_fields(distinct_walked(pages, registry), registry).drop("regular", "struck", "sale", "marked_id", "stock_lines")
 
 
 def split_staged(fields: DataFrame, registry: Registry | None = None,
@@ -296,11 +296,11 @@ def item_id_from_marker(pages: DataFrame, platform: str = "zozotown", registry:
 def stock_lines(pages: DataFrame, platform: str = "zozotown", registry: Registry | None = None) -> DataFrame:
     """Every stock line of the distinct pages of a stock-line shop, split into size and status.
 
-    Lines are numbered in document order, also on pages rejected later.
+    Lines are numbered in document order wherever they stand, also on pages rejected later.
     """
     walked = distinct_walked(pages.where(F.col("platform") == F.lit(platform)), registry)
-    lines = walked.select("page_id", F.posexplode("variants").alias("line_pos", "v"))
-    size, status = split_stock_line(F.col("v.stock_text"))
+    lines = walked.select("page_id", F.posexplode("stock_lines").alias("line_pos", "line"))
+    size, status = split_stock_line(F.col("line"))
     return lines.select("page_id", F.col("line_pos").cast("int").alias("line_pos"), size.alias("size"),
                         status.alias("status"))
 

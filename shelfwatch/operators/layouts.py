@@ -24,7 +24,7 @@ ZOZO_MARKER = "（ZOZO）"
 def empty_page() -> dict:
     return {
         "name": None, "brand": None, "regular": None, "struck": None, "sale": None,
-        "marked_id": None, "node_missing": False, "variants": [],
+        "marked_id": None, "node_missing": False, "variants": [], "stock_lines": [],
     }
 
 
@@ -82,6 +82,7 @@ def walk_zozotown(html: str) -> dict:
     out["regular"] = text_of(root.find("div", "p-goods-information__price"))
     out["struck"] = text_of(root.find("span", "u-text-style-strike"))
     out["sale"] = text_of(root.find("div", "p-goods-information__price--discount"))
+    out["stock_lines"] = [p.text for p in root.find_all("p", "p-goods-add-cart-stock")]
     for dd in root.find_all("dd", "p-goods-information-spec-horizontal-list__description"):
         text = dd.text
         idx = text.find(ZOZO_MARKER)

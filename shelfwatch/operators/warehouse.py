@@ -206,7 +206,7 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     stored_i = wh.table("catalog_items", before=first).select("platform_id", "item_id").distinct()
     fresh_i = (
         recs.groupBy("platform_id", "item_id").agg(F.min(F.struct(
-            "batch_id", "asof", *[F.col(c).alias(f"_p{i}") for i, c in enumerate(position)], *ITEM_ATTRS)).alias("_a"))
+            "batch_id", "asof", *ITEM_ATTRS)).alias("_a"))
         .join(stored_i, ["platform_id", "item_id"], "left_anti")
         .select("platform_id", "item_id", *[F.col(f"_a.{c}").alias(c) for c in ITEM_ATTRS],
                 F.col("_a.batch_id").alias("batch_id"))

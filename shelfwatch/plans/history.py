@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import dimensions, history, quality
-from shelfwatch.session import apply_job_conf
+from shelfwatch.session import apply_job_conf, fresh_workspace, stored
 from shelfwatch.sources.tables import Tables, table_scan
 
 
@@ -123,8 +123,9 @@ def item_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def specs_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical SKU id for every stored SKU id."""
-    return quality.specs_dedupe(_tables(spark, tables_dir).sku_specs)
+    """Canonical SKU id for every stored SKU id, from the mapping table that it writes."""
+    mapping = quality.specs_dedupe(_tables(spark, tables_dir).sku_specs)
+    return stored(mapping, fresh_workspace(spark, "sku-mapping"), "canonical_specs")
 
 
 def item_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract
 from shelfwatch.operators.layouts import Registry
-from shelfwatch.session import apply_job_conf, fresh_workspace
+from shelfwatch.session import apply_job_conf, fresh_workspace, stored
 from shelfwatch.sources.tables import read_table
 
 
@@ -81,8 +81,8 @@ def pages_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected page with the first reason that applies."""
-    _, quarantine = extract.pages_to_observations(_pages(spark, tables_dir))
+    """Every rejected page with the first reason that applies, from the quarantine table that it writes."""
+    _, quarantine = ingest_pages(spark, _pages(spark, tables_dir), fresh_workspace(spark, "quarantine"))
     return quarantine
 
 
@@ -102,18 +102,15 @@ def page_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.length("html").cast("int").alias("html_chars"),
     ).dropDuplicates(["page_id"])
     flagged = running_max_before(landed, "page_id", "run_id", "earlier_max_run")
-    return flagged.select(
+    return stored(flagged.select(
         "page_id", "run_id", "platform", "run_arg", "asof", "html_chars",
         F.coalesce(F.col("earlier_max_run") > F.col("run_id"), F.lit(False)).alias("late"),
-    )
+    ), fresh_workspace(spark, "landing"), "landed_pages")
 
 
 def _run_tables(spark: SparkSession, tables_dir: str):
     pages = _pages(spark, tables_dir)
-    fields = extract.page_fields(extract.distinct_walked(pages))
-    checked = extract.validated_variants(fields)
-    obs = extract.observations_from(checked)
-    quarantine = extract.quarantine_from(fields, checked)
+    obs, quarantine = ingest_pages(spark, pages, fresh_workspace(spark, "run-report"))
     runs = pages.select("page_id", "run_id", "platform").dropDuplicates(["page_id"])
     return runs, obs, quarantine
 

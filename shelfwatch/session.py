@@ -44,13 +44,17 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local test session) is a fresh local folder created and registered.
+    It is read from ``spark.checkpoint.dir``. Only a session that runs in one
+    process may have none; a fresh local folder is then created and registered.
+    On a cluster that folder would exist on one machine only, so it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         import tempfile
 
         path = tempfile.mkdtemp(prefix="shelfwatch-ckpt-")
@@ -68,6 +72,12 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df, folder: str, name: str):
+    """Write ``df`` as the table ``name`` in ``folder`` and read it back."""
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
 def ship_by_value(*modules) -> None:
     """Send the code of these modules with each Python task instead of importing it there.
 
@@ -81,13 +91,11 @@ def ship_by_value(*modules) -> None:
 
 
 def spread(df):
-    """Round-robin ``df`` over the session's cores when its scan yields fewer splits than cores.
+    """Round-robin ``df`` over the session's cores if it is stored as a single file.
 
-    Large inputs already arrive in many splits and are left alone; a small
-    table stored as one file would otherwise put CPU-heavy steps (the page
-    walk, record validation) into a single task.
+    A file of one row group is one split and would put CPU-heavy steps (the page
+    walk, record validation) into a single task. ``df`` must be a plain scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if len(df.inputFiles()) == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
