@@ -61,6 +61,7 @@ def remove_boilerplate(docs: DataFrame, text_col: str = "text", id_col: str = "d
     # Written first, so that Spark can split very common lines in the join.
     wide = work.keep(lines.groupBy("line").agg((F.min("site") != F.max("site")).alias("wide")).where("wide").select("line"), "wide")
     shared = work.keep(lines.join(wide, "line"), "shared")
+    work.drop("lines", "wide")
     boilerplate = work.keep(_spread(shared, "site", sites).join(_spread(shared, "company", sites), "line"), "boilerplate")
     marked = shared.join(boilerplate, "line").groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("_lines"))
     kept = docs.drop(removed_out).withColumn("_row", row_key(id_col, text_col)).join(

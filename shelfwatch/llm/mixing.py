@@ -88,9 +88,10 @@ def plan_mix(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", so
     weights = source_weights(sizes.select("source", "tokens"), repetitions, entropy)
     if budget is not None:
         weights = weights.withColumn("passes", F.col("weight") * F.lit(budget) / F.col("tokens"))
-    plan = weights.join(sizes.select("source", "texts"), "source").select(
+    # Written first, so that Spark can split the largest source in the join.
+    plan = work.keep(weights.join(sizes.select("source", "texts"), "source").select(
         "source", "weight", "passes", (F.col("passes") * F.col("tokens")).alias("budget"), F.col("tokens").alias("size"),
-        F.ceil(F.col("texts") / BLOCK_TEXTS).alias("blocks"))
+        F.ceil(F.col("texts") / BLOCK_TEXTS).alias("blocks")), "plan")
     dealt = (
         rows.join(plan, "source").where("passes > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("passes").cast("int") - 1)))

@@ -93,6 +93,7 @@ def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         passed = both.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(least.select("a", F.col("least").alias("b")))
         links = work.keep(passed.where("a != b").distinct(), f"{name}-{step}")
+        work.drop(f"{name}-{step - 1}")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
@@ -145,6 +146,8 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         links = found if links is None else links.unionAll(found)
         known = components(links, work, f"components-{step}")
         labels = buckets.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        work.drop(f"heads-{step}", f"compared-{step - 1}",
+                  *[t for t in work.written if t.startswith(f"components-{step - 1}-")])
         # Buckets of a single class have dropped out.
         state = compared.select("key", "node", "met", (F.col("used") | (F.col("node") == F.col("head.node"))).alias("used"))
 
@@ -153,6 +156,7 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     rows = work.keep(sketched.select("row", "h1", "h2").join(classes, ["h1", "h2"]).select("row", "label"), "classes")
     firsts = work.keep(rows.groupBy("label").agg(
         F.min("row").alias("first_row"), F.min("row.id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "firsts")
+    work.drop(*work.written - {"classes", "firsts"})
     return rows.join(firsts, "label").select("row", F.col("row.id").alias(id_col), "class_id", "first_row", "copies")
 
 

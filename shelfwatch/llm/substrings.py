@@ -133,10 +133,11 @@ def _refined(texts: DataFrame, places: DataFrame, length: int, width: int, schem
 
 def _settled(rows: DataFrame, work: Workspace, step: str) -> tuple[DataFrame, DataFrame]:
     """The windows that prove to be repeated, and one place of each kind that is left to compare."""
-    buckets = rows.groupBy("bucket").agg(
+    # Written first, so that Spark can split a bucket with very many places in the join.
+    buckets = work.keep(rows.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("places"), (F.min("context") != F.max("context")).alias("differ"),
-    ).where("places > 1")
-    shared = work.keep(rows.join(buckets.drop("places"), "bucket"), f"shared-{step}")
+    ).where("places > 1").drop("places"), f"buckets-{step}")
+    shared = work.keep(rows.join(buckets, "bucket"), f"shared-{step}")
     differ = shared.where("differ")
     kinds = differ.groupBy("bucket", "context").agg(
         F.count(F.lit(1)).alias("places"), F.min(F.struct("row", "at", "first", "last")).alias("place"))
@@ -190,6 +191,7 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str
     found = []
     for step, width in enumerate((*BLOCKS, None)):
         spans, places = _settled(rows, work, str(step))
+        work.drop("anchors", f"buckets-{step}", *[f"blocks-{w}" for w in BLOCKS])
         found.append(spans)
         if width:
             rows = work.keep(_refined(texts.select("row", "text"), places, length, width, schema), f"blocks-{width}")

@@ -38,6 +38,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.path = fresh_workspace(spark, label)
+        self.written: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and read it back: lost executors cost no recomputation, and its shuffle files can go."""
@@ -45,6 +46,7 @@ class Workspace:
         self.spark.conf.set(CLEANUP, "true")
         try:
             df.write.parquet(f"{self.path}/{name}")
+            self.written.add(name)
         finally:
             if before is None:
                 self.spark.conf.unset(CLEANUP)
@@ -52,6 +54,14 @@ class Workspace:
                 self.spark.conf.set(CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that ``keep`` wrote and that nothing still to run reads."""
+        jvm = self.spark.sparkContext._jvm
+        for name in self.written.intersection(names):
+            table = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            table.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(table, True)
+            self.written.discard(name)
+
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``."""
