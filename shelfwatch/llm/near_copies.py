@@ -7,8 +7,8 @@
    moved text as well as to changed text, as edit distance does.
 3. A bucket is not turned into pairs. Its most central text, the one that meets
    most others over all buckets, is aligned with the rest. Linked texts form one
-   class, and buckets that still hold several classes go on with their next
-   central text, until a round links nothing.
+   class. Buckets that still hold several classes go on with their next few
+   central texts, until a round links nothing.
 4. The alignment finds the longest run of shingles that both texts have in the
    same order, in the band of offsets that the wanted similarity leaves.
 """
@@ -26,6 +26,8 @@ from shelfwatch.llm.shingles import ordered_minima, shingles
 from shelfwatch.llm.tables import Workspace, documents, map_batches, row_key
 
 SIMILAR = 0.8
+#: Central texts of a bucket that each round after the first compares with the others.
+HEADS = 4
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILAR) -> float:
@@ -128,28 +130,33 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         texts.join(distinct.join(centrality.select("node"), "node").select("row", "node"), "row").select("node", "text").dropDuplicates(["node"]),
         shingles, "shingles"), "sequences")
 
-    links = None
-    labels = buckets.select("node", F.col("node").alias("label")).distinct()
+    labels = work.keep(buckets.select("node", F.col("node").alias("label")).distinct(), "labels-0")
     state = buckets.withColumn("used", F.lit(False))
     for step in range(1000):
         labelled = state.join(labels, "node")
+        # The most central text of each of ``parts`` equal parts of the bucket.
+        parts = HEADS if step else 1
+        central = [F.max(F.when(~F.col("used") & (F.col("node") % parts == part), F.struct("met", "node", "label"))) for part in range(parts)]
         heads = work.keep(labelled.groupBy("key").agg(
-            F.max(F.when(~F.col("used"), F.struct("met", "node", "label"))).alias("head"),
-            (F.min("label") != F.max("label")).alias("mixed"),
-        ).where("mixed and head is not null").select("key", "head"), f"heads-{step}")
+            F.array_compact(F.array(*central)).alias("heads"), (F.min("label") != F.max("label")).alias("mixed"),
+        ).where("mixed and size(heads) > 0").select("key", "heads"), f"heads-{step}")
         compared = work.keep(labelled.join(heads, "key"), f"compared-{step}")
-        pairs = compared.where("label != head.label").select(
+        # Earlier heads have met the whole bucket.
+        pairs = compared.where("not used").select("node", "label", F.explode("heads").alias("head")).where("label != head.label").select(
             F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         found = work.keep(_verified(pairs, sequences, at_least), f"links-{step}")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
-        known = components(links, work, f"components-{step}")
-        labels = buckets.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-        work.drop(f"heads-{step}", f"compared-{step - 1}",
-                  *[t for t in work.written if t.startswith(f"components-{step - 1}-")])
+        # Only the classes that the new links join are labelled anew.
+        for end in ("a", "b"):
+            found = found.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"class_{end}")), end)
+        joined = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), work, f"components-{step}")
+        labels = work.keep(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("least")), "label", "left").select(
+            "node", F.coalesce("least", "label").alias("label")), f"labels-{step + 1}")
+        work.drop(f"heads-{step}", f"compared-{step - 1}", f"links-{step}", f"labels-{step}",
+                  *[t for t in work.written if t.startswith(f"components-{step}-")])
         # Buckets of a single class have dropped out.
-        state = compared.select("key", "node", "met", (F.col("used") | (F.col("node") == F.col("head.node"))).alias("used"))
+        state = compared.select("key", "node", "met", (F.col("used") | F.array_contains("heads.node", F.col("node"))).alias("used"))
 
     label = F.coalesce("label", "node").alias("label")
     classes = distinct.select("h1", "h2", "node").join(labels, "node", "left").select("h1", "h2", label)
