@@ -54,9 +54,3 @@ def missing_targets(targets: DataFrame, pages_of_run: DataFrame) -> DataFrame:
         missing.select("platform", "run_arg", "list_id").distinct()
         .groupBy("platform", "run_arg").agg(F.count(F.lit(1)).alias("lists"))
     )
-
-
-def pages_for_targets(targets: DataFrame, pages_of_run: DataFrame) -> DataFrame:
-    """The run's pages whose (platform, run_arg) is some target's."""
-    wanted = targets.select("platform", "run_arg").distinct()
-    return pages_of_run.join(wanted, ["platform", "run_arg"], "left_semi")

@@ -154,6 +154,14 @@ def test_replayed_runs_equal_cycles_one_after_another(spark, sf0001):
     assert again == counts.get(runs[2], 0)
 
 
+def test_choosing_pages_shuffles_no_markup(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "product_pages").repartition(3).write.parquet(f"{tmp_path}/product_pages.parquet")
+    stored_pages = read_table(spark, str(tmp_path), "product_pages")
+    wanted = cycle.wanted_pages(cycle.watchlist_expand(spark, sf0001), stored_pages, str(tmp_path))
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "html" in plan and "hashpartitioning" not in plan and "RoundRobin" not in plan
+
+
 def test_detection_plan_limits_before_the_shuffle(spark, sf001):
     plan = jobs.detect_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
