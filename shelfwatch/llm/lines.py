@@ -5,9 +5,10 @@ each line's group, so a line that a third of all texts carry costs no more than
 another. Lines whose estimate comes near the threshold are counted exactly.
 
 A copied article also puts its lines on many sites, yet isn't boilerplate. So a
-second sketch counts the company that a line keeps: another line of the same
-text, drawn by its hash. It is the same in all copies of a text, and varies for
-real boilerplate. A line has to reach the threshold in both.
+second sketch counts the different texts that a line stands in, told apart by
+the hash of all their lines. It is the same in all copies of a text, and varies
+for real boilerplate, also where that comes as a block of lines. A line has to
+reach the threshold in both.
 """
 
 from __future__ import annotations
@@ -23,37 +24,35 @@ NEAR = 0.5
 
 
 def _hashed_lines(docs: DataFrame, text_col: str, id_col: str, site_col: str) -> DataFrame:
-    """One row per distinct line of a text, with another line of it as company (null if it has no other)."""
+    """One row per distinct line of a text, with the hash of the text's whole set of lines as ``company``."""
     hashes = F.array_distinct(F.transform(
         F.filter(F.split(text_col, "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
                        hashes.alias("lines"))
-    least = rows.withColumn("least", F.array_min("lines"))
-    second = least.withColumn("second", F.array_min(F.array_remove("lines", F.col("least"))))
-    return second.select("row", "site", "least", "second", F.explode("lines").alias("line")).select(
-        "row", "site", "line", F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least")).alias("company"))
+    return rows.select("row", "site", F.xxhash64(F.sort_array("lines")).alias("company"), F.explode("lines").alias("line")).select(
+        "row", "site", "line", "company")
 
 
 def _spread(lines: DataFrame, column: str, sites: int) -> DataFrame:
     """Lines with at least ``sites`` distinct values of ``column``."""
-    sketched = lines.where(F.col(column).isNotNull()).groupBy("line").agg(
+    sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).alias("estimate"))
     near = F.col("estimate").between(sites * (1 - NEAR), sites * (1 + NEAR))
     sure = sketched.where(~near & (F.col("estimate") >= sites)).select("line")
-    exact = lines.join(sketched.where(near).select("line"), "line").where(F.col(column).isNotNull()).groupBy("line", column).agg(
+    exact = lines.join(sketched.where(near).select("line"), "line").groupBy("line", column).agg(
         F.count(F.lit(1)).alias("n")).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
     return sure.unionAll(exact.where(F.col("n") >= sites).select("line"))
 
 
 def remove_boilerplate(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", site_col: str = "source",
                        sites: int = 5, removed_out: str = "n_removed") -> DataFrame:
-    """``docs`` without the lines that at least ``sites`` sites carry in different company.
+    """``docs`` without the lines that at least ``sites`` sites carry, in as many different texts.
 
     Lines are compared without blanks at their ends; empty lines stay. Adds
     ``removed_out``, the number of lines taken from a text (a column of that name is
-    replaced). Null texts stay null. A null site counts as one unnamed site. A
-    text of a single line counts towards the line's sites, but gives it no
-    company. Repeated rows stay, each without its boilerplate.
+    replaced). Null texts stay null. A null site counts as one unnamed site. Texts
+    with the same set of lines count as one text, and edited copies as different
+    ones. Repeated rows stay, each without its boilerplate.
     """
     work = Workspace(docs.sparkSession, "lines")
     lines = work.keep(_hashed_lines(docs, text_col, id_col, site_col), "lines")

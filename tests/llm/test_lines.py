@@ -4,21 +4,15 @@ from shelfwatch.llm.lines import documents_without_boilerplate, remove_boilerpla
 
 
 def test_documents_match_a_plain_count(spark, sf001):
-    """Equals counting the sites and companions of every line one by one."""
-    from pyspark.sql import functions as F
-
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    hashes = {r.line: r.hash for r in docs.select(F.explode(F.split("text", "\n")).alias("line")).distinct().select(
-        F.trim("line").alias("line"), F.xxhash64(F.trim("line")).alias("hash")).collect()}
-    rows = docs.collect()
-    sites, company = defaultdict(set), defaultdict(set)
+    """Equals counting the sites and different texts of every line one by one."""
+    rows = spark.read.parquet(f"{sf001}/documents.parquet").collect()
+    sites, texts = defaultdict(set), defaultdict(set)
     for r in rows:
-        lines = {x.strip(" ") for x in r.text.split("\n")} - {""}
-        order = sorted(lines, key=hashes.get)
+        lines = frozenset(x.strip(" ") for x in r.text.split("\n")) - {""}
         for x in lines:
             sites[x].add(r.source)
-            company[x] |= {next((y for y in order if y != x), None)} - {None}
-    gone = {x for x in sites if len(sites[x]) >= 5 and len(company[x]) >= 5}
+            texts[x].add(lines)
+    gone = {x for x in sites if len(sites[x]) >= 5 and len(texts[x]) >= 5}
     assert gone
     found = {r.doc_id: r for r in documents_without_boilerplate(spark, sf001).collect()}
     for r in rows:
@@ -27,6 +21,14 @@ def test_documents_match_a_plain_count(spark, sf001):
         assert found[r.doc_id].n_removed == r.text.count("\n") + 1 - len(kept)
 
 
+def test_blocks_of_lines_go_whatever_their_hashes(spark):
+    """Blocks of one to ten lines, each on five sites above one line of the site's own."""
+    rows = [(5 * block + site, "\n".join([*(f"block {block} line {i}" for i in range(1 + block % 10)), f"own {block} {site}"]), f"s{site}")
+            for block in range(40) for site in range(5)]
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {5 * block + site: (f"own {block} {site}", 1 + block % 10) for block in range(40) for site in range(5)}
+
+
 def test_copies_odd_rows_and_clashing_columns(spark):
     rows = [(i, f"own line {i}\n All rights. \n\nmore {i}", f"s{i}", 7) for i in range(6)]
     rows += [(10 + i, "a copied article\nwith two lines", f"s{i}", 7) for i in range(6)]
