@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shelfwatch import schemas
 from shelfwatch.functions.compare import ABS_TOL, REL_TOL
 from shelfwatch.operators import digest, history
-from shelfwatch.session import apply_job_conf, fresh_workspace, ship_by_value
+from shelfwatch.session import apply_job_conf, fresh_workspace, ship_by_value, stored
 from shelfwatch.sources.tables import stream_source
 
 CHANGE_SCHEMA = (
@@ -117,6 +117,15 @@ def read_fact_stream(spark: SparkSession, source: tuple[str, str], files_per_tri
             .option("pathGlobFilter", pattern).parquet(folder))
 
 
+def late_changes(spark: SparkSession, source: tuple[str, str], emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The SKUs that ``emitted`` marks for late facts, and all their changes, computed from the stored facts."""
+    late = emitted.where("previous_status_id is null").select("specs_id").distinct()
+    folder, pattern = source
+    facts = spark.read.schema(schemas.SKU_STATUS).option("pathGlobFilter", pattern).parquet(folder)
+    again = history.change_pairs(facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"]))
+    return late, again.select(*CHANGE_COLUMNS)
+
+
 def run_change_stream(spark: SparkSession, source: tuple[str, str], out_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every fact file of ``source`` (until caught up) into a change table under ``out_dir``.
 
@@ -132,11 +141,8 @@ def run_change_stream(spark: SparkSession, source: tuple[str, str], out_dir: str
     )
     query.awaitTermination()
     emitted = spark.read.schema(CHANGE_SCHEMA).parquet(f"{out_dir}/changes")
-    late = emitted.where("previous_status_id is null").select("specs_id").distinct()
-    folder, pattern = source
-    facts = spark.read.schema(schemas.SKU_STATUS).option("pathGlobFilter", pattern).parquet(folder)
-    again = history.change_pairs(facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"]))
-    return emitted.join(late, "specs_id", "left_anti").select(*CHANGE_COLUMNS).unionByName(again.select(*CHANGE_COLUMNS))
+    late, again = late_changes(spark, source, emitted)
+    return emitted.join(late, "specs_id", "left_anti").select(*CHANGE_COLUMNS).unionByName(again)
 
 
 def stream_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,32 +152,39 @@ def stream_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_outbox(spark: SparkSession, tables_dir: str, address: str = "alerts@example.com") -> DataFrame:
-    """One outbox message per micro-batch of changes, with the changes described and rendered."""
+    """One digest of described changes per micro-batch, and a last one for changes that only late facts show.
+
+    A late fact can also split a change that an earlier micro-batch found. So the
+    messages are written once the stream has caught up, and hold every change of
+    the stored facts exactly once.
+    """
     from shelfwatch.operators.dimensions import sku_descriptions
+    from shelfwatch.operators.warehouse import mkdirs
     from shelfwatch.sources.tables import Tables
 
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
     out = fresh_workspace(spark, "outbox-stream")
-    desc = sku_descriptions(t.sku_specs, t.catalog_items, t.platforms)
+    source = stream_source(spark, tables_dir, "sku_status")
 
-    def deliver(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        described = history.describe(batch.where("previous_status_id is not null"), desc)
-        msgs = digest.alert_outbox(described, address).withColumn("epoch", F.lit(epoch))
-        (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-         .parquet(f"{out}/outbox"))
-        batch.unpersist()
+    def keep(batch: DataFrame, epoch: int) -> None:
+        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{out}/changes"))
 
     query = (
-        change_stream(read_fact_stream(spark, stream_source(spark, tables_dir, "sku_status")))
-        .writeStream.foreachBatch(deliver).option("checkpointLocation", f"{out}/_checkpoint")
+        change_stream(read_fact_stream(spark, source))
+        .writeStream.foreachBatch(keep).option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    from shelfwatch.operators.warehouse import mkdirs
-
-    mkdirs(spark, f"{out}/outbox")
-    return spark.read.schema(
-        "sender STRING, recipient STRING, subject STRING, alert_count BIGINT, body_html STRING, epoch BIGINT"
-    ).parquet(f"{out}/outbox")
+    mkdirs(spark, f"{out}/changes")
+    emitted = spark.read.schema(f"{CHANGE_SCHEMA}, epoch BIGINT").parquet(f"{out}/changes")
+    late, again = late_changes(spark, source, emitted)
+    last = emitted.agg(F.max("epoch")).first()[0] or 0
+    pair = ["specs_id", "previous_status_id", "new_status_id"]
+    again = again.join(emitted.select(*pair, "epoch"), pair, "left").withColumn("epoch", F.coalesce("epoch", F.lit(last + 1)))
+    changes = emitted.join(late, "specs_id", "left_anti").unionByName(again)
+    desc = sku_descriptions(t.sku_specs, t.catalog_items, t.platforms)
+    described = stored(history.describe(changes, desc, ["epoch"]), out, "described")
+    messages = digest.alert_outbox(described, address, group_cols=["epoch"])
+    return stored(messages.select("sender", "recipient", "subject", "alert_count", "body_html", "epoch"), out, "outbox")

@@ -1,13 +1,14 @@
 """Laws between jobs: streams equal batch results, replays change nothing, loads equal one-step loads."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import history as jobs
-from shelfwatch.operators import history
+from shelfwatch.operators import digest, history
 from shelfwatch.operators.warehouse import Warehouse, load_batches, load_in_chunks
 from shelfwatch.plans import cycle, feed, pages
 from shelfwatch.sources import jdbc
@@ -61,6 +62,17 @@ def test_late_facts_lose_no_change(spark, sf0001):
     assert spark_rows(streamed) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
 
 
+def test_outbox_stream_holds_every_change_once(spark, sf0001, tmp_path):
+    """Facts dealt over the files of a table, so that most SKUs have late ones."""
+    for name in ("sku_status", "sku_specs", "catalog_items", "platforms"):
+        read_table(spark, sf0001, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = lambda messages: sorted(row for m in messages.collect() for row in re.findall("<tr><td>.*?</tr>", m.body_html, re.DOTALL))
+    alerts = jobs.change_history(spark, sf0001)
+    messages = changes.stream_outbox(spark, str(tmp_path))
+    assert messages.agg(F.sum("alert_count")).first()[0] == alerts.count() > 0
+    assert rows(messages) == rows(digest.alert_outbox(alerts, "alerts@example.com"))
+
+
 def test_streams_read_tables_stored_in_parts(spark, sf0001, tmp_path):
     for name in ("sku_status", "sku_specs", "catalog_items", "platforms", "product_pages"):
         read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
