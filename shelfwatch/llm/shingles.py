@@ -61,6 +61,8 @@ def ordered_minima(values: np.ndarray) -> np.ndarray:
     """One key per hash function, made of its ``SAMPLED`` least shingles in text order.
 
     Texts agree in a key if they share these shingles and have them in the same order.
+    Keys of a short text hold all its shingles. So a text with one shingle more also
+    gets the keys that leave out one of them.
     """
     if not len(values):
         return np.empty(0, dtype=np.uint64)
@@ -78,4 +80,9 @@ def ordered_minima(values: np.ndarray) -> np.ndarray:
     keys = np.arange(SKETCHES, dtype=np.uint64)
     for column in chosen.T:
         keys = mixed(keys + column)
+    if len(values) in (SAMPLED, SAMPLED + 1):
+        shorter = np.zeros(len(values), dtype=np.uint64)
+        for column in np.array([np.delete(values, i) for i in range(len(values))]).T:
+            shorter = mixed(shorter + column)
+        keys = np.concatenate([keys, shorter])
     return keys

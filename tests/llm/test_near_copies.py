@@ -62,6 +62,16 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
 
 
+def test_short_texts_with_a_word_more_at_either_end(spark):
+    """Invented texts of 8 and 9 words, each also with one word more: 4 of 5 and 5 of 6 shingles are the same."""
+    texts = []
+    for i in range(60):
+        words = [f"w{i}x{k}" for k in range(8 + i % 2)]
+        texts += [" ".join(words), " ".join([*words, "more"] if i % 4 < 2 else ["more", *words])]
+    found = {r.doc_id: r.class_id for r in near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a b c", 1), (1, "a b c", 1), (2, None, 1), (3, "", 1), (None, "A, b c!", 1), (4, "...", 1), (5, "w " * 300000, 1), (6, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id int")
