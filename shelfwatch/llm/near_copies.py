@@ -8,7 +8,8 @@
 3. A bucket is not turned into pairs. Its most central text, the one that meets
    most others over all buckets, is aligned with the rest. Linked texts form one
    class. Buckets that still hold several classes go on with their next few
-   central texts, until a round links nothing.
+   central texts, until a round links nothing. What then is left of mixed
+   buckets is compared in blocks of texts, by an index of their shingles.
 4. The alignment finds the longest run of shingles that both texts have in the
    same order, in the band of offsets that the wanted similarity leaves.
 """
@@ -16,6 +17,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from shelfwatch.llm.tables import Workspace, documents, map_batches, row_key
 SIMILAR = 0.8
 #: Central texts of a bucket that each round after the first compares with the others.
 HEADS = 4
+#: Shingles in a block of texts that are compared together, about.
+BLOCK = 1 << 15
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILAR) -> float:
@@ -84,6 +88,61 @@ def _verified(pairs: DataFrame, sequences: DataFrame, at_least: float) -> DataFr
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
 
 
+def block_links(a: tuple, b: tuple, at_least: float) -> list[tuple[int, int]]:
+    """Links that join the classes of two blocks, each given as nodes, labels, shingle counts and all shingles in a row.
+
+    An index counts the common shingles of a text with the whole other block; only texts with enough of them are aligned.
+    """
+    (nodes_a, labels_a, sizes_a, flat_a), (nodes_b, labels_b, sizes_b, flat_b) = a, b
+    labels_a, labels_b = labels_a.copy(), labels_b.copy()
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    order = np.argsort(flat_b, kind="stable")
+    index, owners = flat_b[order], np.repeat(np.arange(len(nodes_b)), sizes_b)[order]
+    links = []
+    for i, end in enumerate(ends_a):
+        own = flat_a[end - sizes_a[i] : end]
+        low, high = np.searchsorted(index, own, "left"), np.searchsorted(index, own, "right")
+        runs = high - low
+        places = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
+        common = np.bincount(owners[places], minlength=len(nodes_b))
+        enough = common >= np.ceil((len(own) + sizes_b) * at_least / (1 + at_least) - 1e-9)
+        for j in np.flatnonzero(enough & (labels_b != labels_a[i])):
+            old, new = labels_b[j], labels_a[i]
+            if old != new and aligned_similarity(own, flat_b[ends_b[j] - sizes_b[j] : ends_b[j]], at_least) >= at_least:
+                links.append((int(nodes_a[i]), int(nodes_b[j])))
+                labels_a[labels_a == old] = new
+                labels_b[labels_b == old] = new
+    return links
+
+
+def _rest_links(rest: DataFrame, sequences: DataFrame, at_least: float, work: Workspace) -> DataFrame:
+    """Links (a, b) that join the classes left in each bucket of ``rest`` (key, node, label)."""
+    sizes = rest.groupBy("key").agg(F.count(F.lit(1)).alias("size"), (F.min("label") != F.max("label")).alias("mixed")).where("mixed")
+    rest = work.keep(rest.join(sizes.drop("mixed"), "key"), "rest")
+    # Texts of one family gather in its largest buckets, so that few blocks hold them.
+    homes = rest.groupBy("node", "label").agg(F.max(F.struct("size", "key")).alias("home")).select("node", "label", "home.key")
+    texts = work.keep(homes.join(sequences, "node"), "rest-texts")
+    parts = texts.groupBy("key").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("parts"))
+    placed = work.keep(texts.drop("shingles").join(parts, "key").select(
+        "node", "label", F.xxhash64("key", F.pmod(F.xxhash64("node"), "parts")).alias("block")), "rest-places")
+    blocks = work.keep(texts.select("node", "shingles").join(placed, "node").groupBy("block").agg(
+        F.collect_list(F.struct("node", "label", "shingles")).alias("texts")), "blocks")
+    met = rest.select("key", "node").join(placed.select("node", "block"), "node").groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    pairs = met.select("blocks", F.explode("blocks").alias("a")).select("a", F.explode("blocks").alias("b")).where("a <= b").distinct()
+    side = lambda name: blocks.select(F.col("block").alias(name), F.col("texts").alias(f"texts_{name}"))
+
+    def arrays(texts: pa.StructArray) -> tuple:
+        node, label, values = texts.flatten()
+        return node.to_numpy(), label.to_numpy(), values.value_lengths().to_numpy(), values.flatten().to_numpy()
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        both = zip(batch.column("texts_a"), batch.column("texts_b"), strict=True)
+        links = [link for a, b in both for link in block_links(arrays(a.values), arrays(b.values), at_least)]
+        return pa.RecordBatch.from_arrays([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("texts_a", "texts_b"), run, "a long, b long")
+
+
 def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """The least member (``label``) of each connected ``node`` of ``links`` (a, b).
 
@@ -132,7 +191,7 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
 
     labels = work.keep(buckets.select("node", F.col("node").alias("label")).distinct(), "labels-0")
     state = buckets.withColumn("used", F.lit(False))
-    for step in range(1000):
+    for step in count():
         labelled = state.join(labels, "node")
         # The most central text of each of ``parts`` equal parts of the bucket.
         parts = HEADS if step else 1
@@ -145,8 +204,13 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         pairs = compared.where("not used").select("node", "label", F.explode("heads").alias("head")).where("label != head.label").select(
             F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         found = work.keep(_verified(pairs, sequences, at_least), f"links-{step}")
-        if found.isEmpty():
-            break
+        # Buckets of a single class have dropped out.
+        state = compared.select("key", "node", "met", "label", (F.col("used") | F.array_contains("heads.node", F.col("node"))).alias("used"))
+        last = found.isEmpty()
+        if last:
+            found = work.keep(_rest_links(state.where("not used").select("key", "node", "label"), sequences, at_least, work), "links-rest")
+            if found.isEmpty():
+                break
         # Only the classes that the new links join are labelled anew.
         for end in ("a", "b"):
             found = found.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"class_{end}")), end)
@@ -155,8 +219,9 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
             "node", F.coalesce("least", "label").alias("label")), f"labels-{step + 1}")
         work.drop(f"heads-{step}", f"compared-{step - 1}", f"links-{step}", f"labels-{step}",
                   *[t for t in work.written if t.startswith(f"components-{step}-")])
-        # Buckets of a single class have dropped out.
-        state = compared.select("key", "node", "met", (F.col("used") | F.array_contains("heads.node", F.col("node"))).alias("used"))
+        if last:
+            break
+        state = state.drop("label")
 
     label = F.coalesce("label", "node").alias("label")
     classes = distinct.select("h1", "h2", "node").join(labels, "node", "left").select("h1", "h2", label)

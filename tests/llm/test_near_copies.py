@@ -62,6 +62,20 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
 
 
+def test_edited_copies_that_no_central_text_links(spark):
+    """Invented texts, each with two edits of the same original: most are too far from it, and some close to each other."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(600):
+        copy = list(original)
+        for k, at in enumerate(rng.sample(range(100), 2)):
+            copy[at] = f"e{i}x{k}"
+        texts.append(" ".join(copy))
+    found = {r.doc_id: r.class_id for r in near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
+
+
 def test_short_texts_with_a_word_more_at_either_end(spark):
     """Invented texts of 8 and 9 words, each also with one word more: 4 of 5 and 5 of 6 shingles are the same."""
     texts = []
