@@ -43,6 +43,9 @@ DIGIT_WORDS = {
 }
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = re.compile(rf"\b(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD}){{6,}}\b", re.IGNORECASE)
+# Shorter runs can be a part of a number whose other digits are written as such.
+_PARTLY_SPELLED = re.compile(rf"\b(?:(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD})*\b|plus[\s-]+(?=[0-9]))", re.IGNORECASE)
+_NUMBER_DOT = re.compile(r"(?<=[0-9])\s{1,3}dot\s{1,3}(?=[0-9])", re.IGNORECASE)
 _OPEN, _CLOSE = r"\s{0,3}[(\[{<]\s{0,3}", r"\s{0,3}[)\]}>]\s{0,3}"
 _BRACKETED = re.compile(rf"{_OPEN}(at|@|dot|\.){_CLOSE}", re.IGNORECASE)
 _NAME = r"[A-Za-z0-9_%+-]{1,64}+"
@@ -121,14 +124,14 @@ class Rewritten:
         return source_end + offset - end
 
 
-def _transducers() -> list:
+def _transducers(spelled: re.Pattern) -> list:
     def letters(text):
         return [(*m.span(), m[0].translate(LOOKALIKES)) for m in _FOREIGN.finditer(text)]
 
     def digits(text):
         word = re.compile(_DIGIT_WORD, re.IGNORECASE)
         return [(*m.span(), "+" * m[0].lower().startswith("plus") + "".join(DIGIT_WORDS[x.lower()] for x in word.findall(m[0])))
-                for m in _SPELLED.finditer(text)]
+                for m in spelled.finditer(text)]
 
     def bracketed(text):
         return [(*m.span(), "@" if m[1].lower() in ("at", "@") else ".") for m in _BRACKETED.finditer(text)]
@@ -137,19 +140,29 @@ def _transducers() -> list:
         return [(m.start() + s.start(), m.start() + s.end(), "@" if s[1].lower() == "at" else ".")
                 for m in _SPOKEN.finditer(text) for s in _SPOKEN_SIGN.finditer(m[0])]
 
-    return [letters, digits, bracketed, spoken]
+    def number_dots(text):
+        return [(*m.span(), ".") for m in _NUMBER_DOT.finditer(text)]
 
+    return [letters, digits, bracketed, spoken, number_dots]
 
-_HINT = re.compile(rf"[({{<\[]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)}}>\]]|\sdot\s|{_DIGIT_WORD}[\s,-]+{_DIGIT_WORD}[\s,-]+{_DIGIT_WORD}\b", re.IGNORECASE)
+
+_HINT = re.compile(rf"[({{<\[]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)}}>\]]|\sdot\s|(?:[0-9]|{_DIGIT_WORD})[\s().,-]+{_DIGIT_WORD}\b|\b(?:plus|{_DIGIT_WORD})[\s().,-]+[0-9]", re.IGNORECASE)
 
 
 def disguised(text: str) -> set[tuple[int, int, int]]:
     """Identifiers that only a normalised copy shows, at their place in ``text``."""
     if not (_HINT.search(text) or (not text.isascii() and _FOREIGN.search(text))):
         return set()
+    found = _rewritten_identifiers(text, _SPELLED)
+    # A number word after a whole identifier doesn't belong to it, so what the first copy shows stays as it is.
+    more = _rewritten_identifiers(text, _PARTLY_SPELLED)
+    return found | {x for x in more if not any(k == x[0] and a < x[2] and x[1] < b for k, a, b in found)}
+
+
+def _rewritten_identifiers(text: str, spelled: re.Pattern) -> set[tuple[int, int, int]]:
     steps: list[Rewritten] = []
     copy = text
-    for transducer in _transducers():
+    for transducer in _transducers(spelled):
         if edits := transducer(copy):
             steps.append(Rewritten(copy, edits))
             copy = steps[-1].text

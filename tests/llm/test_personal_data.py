@@ -53,6 +53,20 @@ def test_disguised_identifiers_lead_back_to_the_source():
         assert find_identifiers(clean) == []
 
 
+def test_partly_spelled_numbers():
+    cases = {
+        "+1 415 555 one two three four": "phone", "plus 44 20 seven nine 46 0018": "phone", "4111 1111 1111 one one one one": "card",
+        "four one one one 1111 1111 1111": "card", "one nine two dot one six eight dot zero dot one": "ip", "192.168.one.one": "ip",
+    }
+    for shown, kind in cases.items():
+        text = f"see {shown}, or ask"
+        assert [(KINDS[k], text[a:b], hidden) for k, a, b, hidden in find_identifiers(text)] == [(kind, shown, True)], text
+    text = "card ４１１１ 1111 1111 1111 one of two"
+    assert [text[a:b] for _, a, b, _ in find_identifiers(text)] == ["４１１１ 1111 1111 1111"]
+    for clean in ("one of 12 or two", "4111 1111 1111 one one one two", "300 dot one dot two dot three", "3 plus 4 is seven"):
+        assert find_identifiers(clean) == []
+
+
 def test_documents_nulls_and_no_rows(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf001).collect()
