@@ -121,7 +121,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages_per_run = runs.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"))
     rejected = quarantine.join(runs.select("page_id", "run_id"), "page_id").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rejected"))
-    observed = obs.join(runs.select("page_id", "run_id"), "page_id").groupBy("run_id").agg(
+    observed = obs.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_distinct("platform", "item_id", "color", "size").alias("skus"),
     )
