@@ -14,8 +14,8 @@ def _by_run(spark, tables_dir):
     return stored, rejected, observed
 
 
-def test_run_summary_counts(spark, sf0001):
-    stored, rejected, observed = _by_run(spark, sf0001)
+def test_run_summary_counts(spark, sf001):
+    stored, rejected, observed = _by_run(spark, sf001)
     expected = {run: [0, 0, 0, set()] for run in {r.run_id for r in stored.values()}}
     for page, row in stored.items():
         expected[row.run_id][0] += 1
@@ -24,15 +24,15 @@ def test_run_summary_counts(spark, sf0001):
         counts = expected[stored[row.page_id].run_id]
         counts[2] += 1
         counts[3].add((row.platform, row.item_id, row.color, row.size))
-    found = {r.run_id: [r.pages, r.rejected, r.observations, r.skus] for r in pages.run_summary(spark, sf0001).collect()}
+    found = {r.run_id: [r.pages, r.rejected, r.observations, r.skus] for r in pages.run_summary(spark, sf001).collect()}
     assert found == {run: [a, b, c, len(d)] for run, (a, b, c, d) in expected.items()}
     assert any(r[1] for r in found.values())
 
 
-def test_quarantine_report_counts(spark, sf0001):
-    stored, rejected, _ = _by_run(spark, sf0001)
+def test_quarantine_report_counts(spark, sf001):
+    stored, rejected, _ = _by_run(spark, sf001)
     fetched, counts = Counter((r.run_id, r.platform) for r in stored.values()), defaultdict(int)
     for page, reason in rejected.items():
         counts[stored[page].run_id, stored[page].platform, reason] += 1
-    found = {(r.run_id, r.platform, r.reason): (r.rejected, r.pages) for r in pages.quarantine_report(spark, sf0001).collect()}
+    found = {(r.run_id, r.platform, r.reason): (r.rejected, r.pages) for r in pages.quarantine_report(spark, sf001).collect()}
     assert found == {key: (n, fetched[key[:2]]) for key, n in counts.items()}
