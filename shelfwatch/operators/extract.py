@@ -17,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.layouts import Registry, default_registry
+from shelfwatch.operators.layouts import STOCK_SEPARATOR, Registry, default_registry
+from shelfwatch.operators.sequence import with_sequence
 from shelfwatch.operators.validate import validate_records
 
-# Separator of size and status in a stock line: NBSP, slash, NBSP.
-STOCK_SEPARATOR = "\u00a0/\u00a0"
-
 PAGE_COLUMNS = ["page_id", "run_id", "platform", "run_arg", "asof", "html"]
 
 PARSED_SCHEMA = (
@@ -135,9 +133,11 @@ def resolve_prices(regular: Column, struck: Column, sale: Column) -> tuple[Colum
     return original, current, ok
 
 
-def split_stock_line(text: Column) -> tuple[Column, Column]:
-    """(size, status) of a stock line: parts 0 and 1 of the NBSP/NBSP split; status null without one."""
-    parts = F.split(text, STOCK_SEPARATOR, -1)
+def split_stock_line(text: Column, separators: tuple[str, ...] = (STOCK_SEPARATOR,)) -> tuple[Column, Column]:
+    """(size, status) of a stock line: parts 0 and 1 at the first separator that it has; status null without one."""
+    parts = F.split(text, separators[-1], -1)
+    for separator in reversed(separators[:-1]):
+        parts = F.when(F.contains(text, F.lit(separator)), F.split(text, separator, -1)).otherwise(parts)
     return F.get(parts, 0), F.get(parts, 1)
 
 
@@ -148,18 +148,22 @@ def page_fields(walked: DataFrame, registry: Registry | None = None) -> DataFram
     ``pre_reason`` (the page-level verdict before record validation).
     """
     registry = registry or default_registry()
-    line_shops = [a.name for a in registry.adapters if a.stock_lines]
     marker_shops = [a.name for a in registry.adapters if a.item_id_from == "marker"]
     df = cleaned_prices(walked, registry)
     original, current, ok = resolve_prices(F.col("regular"), F.col("struck"), F.col("sale"))
 
-    def split_variant(v):
-        size, status = split_stock_line(v["stock_text"])
-        return F.struct(v["color"].alias("color"), size.alias("size"), status.alias("status"),
-                        v["stock_text"].alias("stock_text"))
+    def split_variants(separators):
+        def split_variant(v):
+            size, status = split_stock_line(v["stock_text"], separators)
+            return F.struct(v["color"].alias("color"), size.alias("size"), status.alias("status"),
+                            v["stock_text"].alias("stock_text"))
+
+        return F.transform("variants", split_variant)
 
-    variants = F.when(F.col("platform").isin(*line_shops), F.transform("variants", split_variant)).otherwise(
-        F.col("variants"))
+    variants = F.col("variants")
+    for a in registry.adapters:
+        if a.stock_lines:
+            variants = F.when(F.col("platform") == F.lit(a.name), split_variants(a.stock_separators)).otherwise(variants)
     df = df.withColumns({
         "original_price": original,
         "current_price": current,
@@ -314,3 +318,21 @@ def stamp_observation(pages: DataFrame, registry: Registry | None = None) -> Dat
     item_id = (F.when(F.col("platform").isin(*by_target), F.col("run_arg"))
                .when(F.col("platform").isin(*by_marker), F.col("marked_id")))
     return walked.select("page_id", "platform", F.lit("JPY").alias("currency"), "asof", item_id.alias("item_id"))
+
+
+def vanished_variants(observations: DataFrame) -> DataFrame:
+    """Colours and sizes that some page of an item lists, but not its newest one.
+
+    Only the pages are numbered, in fetch order within their item and over ranges of
+    time, so no pages are compared with each other. ``missed_pages`` is how many pages of
+    the item came after the last one with the variant. Listing a variant twice
+    changes nothing.
+    """
+    item = ["platform", "item_id"]
+    pages = with_sequence(observations.select(*item, "asof", "page_id").distinct(), ["asof", "page_id"], "number", partition_cols=item)
+    newest = pages.groupBy(*item).agg(F.max(F.struct("number", "asof")).alias("newest"))
+    seen = observations.select(*item, "page_id", "color", "size").distinct().join(pages, [*item, "page_id"])
+    last = seen.groupBy(*item, "color", "size").agg(F.max(F.struct("number", "asof")).alias("last"))
+    return last.join(newest, item).where("last.number < newest.number").select(
+        *item, "color", "size", F.col("last.asof").alias("last_seen"), F.col("newest.asof").alias("newest_asof"),
+        (F.col("newest.number") - F.col("last.number")).alias("missed_pages"))

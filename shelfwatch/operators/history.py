@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.compare import inventory_changed, is_close, price_changed
-from shelfwatch.operators.sequence import range_bounds, range_of
+from shelfwatch.operators.sequence import range_bounds, range_of, with_sequence
 from shelfwatch.schemas import ALERT_COLUMNS, ALERT_DESCRIPTIVE
 
 STATUS_COLUMNS = ["status_id", "specs_id", "original_price", "current_price", "inventory", "in_stock", "asof"]
@@ -322,3 +322,42 @@ def restock_report(status: DataFrame, descriptions: DataFrame, buckets: int | No
         F.col("since").alias("sold_out_since"), F.col("asof").alias("restocked_at"),
         hours.alias("sold_out_hours"),
     )
+
+
+# --------------------------------------------------------------------------- state at any time
+
+TIMELINE_COLUMNS = ["specs_id", "valid_from", "valid_to", "current_price", "inventory", "in_stock", "snapshots"]
+
+
+def snapshots_in_fetch_order(status: DataFrame) -> DataFrame:
+    """One fact per SKU and fetch time, the one loaded last, numbered in fetch order (``n``, from 1).
+
+    ``status_id`` becomes the fetch time in microseconds, so that the operators
+    on consecutive facts follow it instead of the load order.
+    """
+    values = ["current_price", "inventory", "in_stock"]
+    last = status.groupBy("specs_id", "asof").agg(F.max_by(F.struct(*values), "status_id").alias("_v"))
+    timed = last.select(F.unix_micros(F.col("asof").cast("timestamp")).alias("status_id"), "specs_id",
+                        F.lit(None).cast("double").alias("original_price"), *[F.col(f"_v.{c}").alias(c) for c in values], "asof")
+    return with_sequence(timed, ["status_id"], "n", partition_cols=["specs_id"])
+
+
+def sku_timeline(snapshots: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Periods of unchanged price, inventory and stock of every SKU, from :func:`snapshots_in_fetch_order`.
+
+    A period starts with a SKU's first snapshot and with each that differs from the one
+    before it. Both the comparison and the search for the next period split a SKU's history into
+    ranges of time. The input should be a written table, as it is read several times.
+    """
+    period = ["specs_id", "status_id", "n", "current_price", "inventory", "in_stock", "asof"]
+    changed = change_pairs(snapshots, buckets).select("specs_id", F.col("new_status_id").alias("status_id"))
+    starts = snapshots.where("n = 1").select(*period).unionByName(
+        snapshots.join(changed, ["specs_id", "status_id"], "left_semi").select(*period))
+    # Backwards in time, the next period is the previous one.
+    backwards = starts.select("specs_id", (-F.col("status_id")).alias("status_id"), "n", "asof")
+    following = with_previous(backwards, ["n", "asof"], buckets).select(
+        "specs_id", (-F.col("status_id")).alias("status_id"), F.col("previous_n").alias("next_n"), F.col("previous_asof").alias("valid_to"))
+    counts = snapshots.groupBy("specs_id").agg(F.count(F.lit(1)).alias("total"))
+    return starts.join(following, ["specs_id", "status_id"], "left").join(counts, "specs_id").select(
+        "specs_id", F.col("asof").alias("valid_from"), "valid_to", "current_price", "inventory", "in_stock",
+        (F.coalesce("next_n", F.col("total") + 1) - F.col("n")).alias("snapshots"))

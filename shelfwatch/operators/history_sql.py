@@ -191,3 +191,21 @@ SELECT f.specs_id, d.platform, d.name, d.color, d.size, f.status_id AS restock_s
 FROM flips f JOIN first_seen s ON s.specs_id = f.specs_id JOIN described d ON d.specs_id = f.specs_id
 WHERE f.in_stock
 """
+
+SKU_TIMELINE_SQL = f"""
+WITH last_loaded AS (
+  SELECT * FROM sku_status
+  QUALIFY row_number() OVER (PARTITION BY specs_id, "asof" ORDER BY status_id DESC) = 1),
+compared AS (
+  SELECT *, lag(status_id) OVER w AS previous_status_id, lag(current_price) OVER w AS previous_price,
+         lag(inventory) OVER w AS previous_inventory, lag(in_stock) OVER w AS previous_in_stock
+  FROM last_loaded WINDOW w AS (PARTITION BY specs_id ORDER BY "asof")),
+periods AS (
+  SELECT *, count_if(previous_status_id IS NULL OR {_CHANGED}) OVER (PARTITION BY specs_id ORDER BY "asof") AS period
+  FROM compared)
+SELECT specs_id, min("asof") AS valid_from,
+       lead(min("asof")) OVER (PARTITION BY specs_id ORDER BY period) AS valid_to,
+       arg_min(current_price, "asof") AS current_price, first(inventory ORDER BY "asof") AS inventory,
+       arg_min(in_stock, "asof") AS in_stock, count(*) AS snapshots
+FROM periods GROUP BY specs_id, period
+"""

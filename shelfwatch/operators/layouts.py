@@ -12,11 +12,14 @@ its price tokens, its sold-out text and how its item id and URL are formed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from shelfwatch.functions.pagetree import parse, text_of
 
+# Separator of size and status in a stock line: NBSP, slash, NBSP.
+STOCK_SEPARATOR = "\u00a0/\u00a0"
+
 # Item-number marker of the second shop: full-width parentheses.
 ZOZO_MARKER = "（ZOZO）"
 
@@ -114,7 +117,8 @@ class ShopAdapter:
     ``"target"`` (the fetch target is the item id) or ``"marker"`` (the page's
     marked item number). ``url_prefix`` builds the item URL from the item id;
     when it is None the fetch target itself is the URL. ``stock_lines`` says the
-    page gives one combined ``size / status`` text per variant. ``transform``,
+    page gives one combined ``size / status`` text per variant, split at the first of
+    ``stock_separators`` that it has. ``transform``,
     when given, is a ``DataFrame -> DataFrame`` step applied to the shop's raw
     records (same columns) before they are validated.
     """
@@ -126,6 +130,7 @@ class ShopAdapter:
     item_id_from: str = "target"
     url_prefix: str | None = None
     stock_lines: bool = False
+    stock_separators: tuple[str, ...] = (STOCK_SEPARATOR,)
     transform: Callable | None = None
     extra: dict = field(default_factory=dict)
 
@@ -154,6 +159,14 @@ ZOZOTOWN = ShopAdapter(
     stock_lines=True,
 )
 
+# The second shop's layout with what it has changed since: a full-width yen sign in prices,
+# and plain spaces around the slash of some stock lines.
+ZOZOTOWN_REVISED = replace(
+    ZOZOTOWN,
+    price_tokens={node: ("￥", *tokens) for node, tokens in ZOZOTOWN.price_tokens.items()},
+    stock_separators=(STOCK_SEPARATOR, " / "),
+)
+
 
 class Registry:
     """The shops known to a job, by exact platform name."""

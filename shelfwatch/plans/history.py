@@ -161,3 +161,9 @@ def restock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every return to stock of a described SKU, with how long it had been sold out."""
     t = _tables(spark, tables_dir)
     return history.restock_report(t.sku_status, _descriptions(t))
+
+
+def sku_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SKU's periods of unchanged price, inventory and stock, so that its state at any time can be looked up."""
+    ordered = history.snapshots_in_fetch_order(_tables(spark, tables_dir).sku_status)
+    return history.sku_timeline(stored(ordered, fresh_workspace(spark, "timeline"), "snapshots"))

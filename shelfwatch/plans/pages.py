@@ -142,3 +142,8 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("run_id", "platform", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     )
     return rejected.join(per_shop, ["run_id", "platform"]).select("run_id", "platform", "reason", "rejected", "pages")
+
+
+def vanished_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colours and sizes that an item's newest page no longer lists; comparing snapshots never shows them."""
+    return extract.vanished_variants(pages_to_observations(spark, tables_dir))
