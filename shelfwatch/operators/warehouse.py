@@ -63,12 +63,12 @@ TABLE_SCHEMAS = {
     **{name: schemas.TABLES[name] for name in DIMENSIONS},
     "loaded_facts": LOADED_FACTS,
     "_loads": LOADS_LOG,
-    # Newest fact of every SKU a batch touched (batch SEED_BATCH: the seed history's newest facts).
-    "last_facts": schemas.SKU_STATUS,
 }
 
-# Partition of ``last_facts`` holding the seed history's newest fact per SKU.
-SEED_BATCH = -1
+# The newest fact of every SKU after batch ``upto``. Two slots take turns, so that the state before the
+# newest batch is still there when that batch runs again.
+NEWEST_FACTS = T.StructType([*schemas.SKU_STATUS.fields, T.StructField("upto", T.LongType()),
+                             T.StructField("slot", T.IntegerType())])
 
 LOAD_COLUMNS = [f.name for f in LOADED_FACTS.fields]
 
@@ -240,8 +240,6 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     wh.write("loaded_facts", facts.withColumn("status_id", F.lit(top_f) + F.col("_rank")))
     loaded = wh.delta("loaded_facts").where(F.col("batch_id").isin(*batch_ids))
     wh.write("sku_status", loaded.select("status_id", "specs_id", *FACT_VALUES, "batch_id"))
-    wh.write("last_facts", newest_per_sku(wh.delta("sku_status").where(F.col("batch_id").isin(*batch_ids)),
-                                          ["batch_id"]))
     wh.write("_loads", commit_marks(wh, loaded, batch_ids, (top_p, top_s, top_f)))
 
 
@@ -254,12 +252,44 @@ def newest_per_sku(facts: DataFrame, groups: list[str] | None = None) -> DataFra
                          *[F.col(f"_n.{c}").alias(c) for c in values])
 
 
-def seed_last_facts(wh: Warehouse) -> None:
-    """Write the seed history's newest fact per SKU once per warehouse (skipped when present)."""
-    if wh.seed_dir is None or wh.delta("last_facts").where(F.col("batch_id") == F.lit(SEED_BATCH)).limit(1).count():
+def _newest_slots(wh: Warehouse) -> tuple[DataFrame, dict[int, int]]:
+    mkdirs(wh.spark, wh.path("newest_facts"))
+    kept = wh.spark.read.schema(NEWEST_FACTS).parquet(wh.path("newest_facts"))
+    return kept, {r["slot"]: r["upto"] for r in kept.groupBy("slot").agg(F.max("upto").alias("upto")).collect()}
+
+
+def newest_facts(wh: Warehouse, before: int, touched: DataFrame | None = None) -> DataFrame:
+    """The newest fact of every SKU (or of the ``touched`` ones) before batch ``before``.
+
+    Reads the kept state and what was loaded since, so the cost doesn't grow with
+    the number of earlier batches. Without a state that old, the history is read.
+    """
+    kept, slots = _newest_slots(wh)
+    usable = [(upto, slot) for slot, upto in slots.items() if upto < before]
+    columns = schemas.SKU_STATUS.names
+    if usable:
+        upto, slot = max(usable)
+        since = wh.delta("sku_status", before=before).where(F.col("batch_id") > F.lit(upto))
+        facts = kept.where(F.col("slot") == slot).select(*columns).unionByName(since.select(*columns))
+    else:
+        facts = wh.table("sku_status", before=before)
+    return newest_per_sku(facts if touched is None else facts.join(touched, "specs_id", "left_semi"))
+
+
+def keep_newest_facts(wh: Warehouse, batch: int) -> None:
+    """Merge the facts loaded up to ``batch`` into the kept state (nothing to do if it is further on)."""
+    _, slots = _newest_slots(wh)
+    if any(upto > batch for upto in slots.values()):
         return
-    seed = read_table(wh.spark, wh.seed_dir, "sku_status")
-    wh.write("last_facts", newest_per_sku(seed).withColumn("batch_id", F.lit(SEED_BATCH).cast("long")))
+    older = [(upto, slot) for slot, upto in slots.items() if upto < batch]
+    if older:
+        loaded = wh.delta("sku_status").where(F.col("batch_id") == F.lit(batch)).select(*schemas.SKU_STATUS.names)
+        state = newest_per_sku(newest_facts(wh, batch).select(*loaded.columns).unionByName(loaded))
+    else:
+        state = newest_per_sku(wh.table("sku_status", before=batch + 1))
+    slot = 1 - max(older)[1] if older else 0
+    (state.withColumns({"upto": F.lit(batch).cast("long"), "slot": F.lit(slot)}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(wh.path("newest_facts")))
 
 
 def commit_marks(wh: Warehouse, loaded: DataFrame, batch_ids: list[int], tops: tuple[int, int, int]) -> DataFrame:
