@@ -21,31 +21,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tables import Workspace, bounded_batches, documents
-from shelfwatch.llm.words import bytes_in, runs_of, split_words
+from shelfwatch.llm.words import Bitmap, bytes_in, runs_of, spell, split_words
 
 LONGEST = 5
 #: Characters that end a piece of text; no phrase crosses them.
 ENDS = b".,;:!?\n\x0b\x0c\r"
-#: Slots of the bitmap that tells frequent phrases; it takes 4 MB at any size of corpus.
-SLOTS = 1 << 25
+IN_WORD = ~bytes_in(b" \t" + ENDS)
 
 
 def _word_columns(size: int) -> list[str]:
     return [f"w{i}" for i in range(size)]
 
 
-def _counts(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
+def _counts(texts: DataFrame, size: int, frequent: Bitmap | None) -> DataFrame:
     """Count of every phrase of ``size`` words per language, apart from some that can't be frequent.
 
-    ``frequent`` is the bitmap of frequent phrases that are one word shorter.
-    Single words come with their spelling.
+    ``frequent`` holds the frequent phrases that are one word shorter.
     """
     columns = _word_columns(size)
-    in_word, ends = ~bytes_in(b" \t" + ENDS), bytes_in(ENDS)
+    ends = bytes_in(ENDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = split_words(batch.column("text"), in_word)
+            words = split_words(batch.column("text"), IN_WORD)
             langs = batch.column("lang").dictionary_encode()
             if len(words.key) < size:
                 continue
@@ -54,37 +52,31 @@ def _counts(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFra
                 # Windows within one piece: no end of a piece lies between the first and the last word.
                 piece = np.searchsorted(np.flatnonzero(ends[words.data]), words.start)
                 last = places + size - 1
-                shorter = runs_of(words.key, size - 1) % np.uint64(SLOTS)
-                passed = (frequent[shorter >> np.uint64(6)] >> (shorter & np.uint64(63))) & np.uint64(1) == 1
+                passed = frequent.has(runs_of(words.key, size - 1))
                 places = places[(piece[places] == piece[last]) & (words.text[places] == words.text[last]) & passed[:-1] & passed[1:]]
             lang = langs.indices.to_numpy()[words.text[places]]
             whole = runs_of(words.key, size)[places] + lang.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             _, first, count = np.unique(whole, return_index=True, return_counts=True)
             chosen = places[first]
-            arrays = [langs.dictionary.take(pa.array(lang[first])), *(pa.array(words.key[chosen + i].view(np.int64)) for i in range(size)), pa.array(count)]
-            if size == 1:
-                arrays.append(words.strings(chosen))
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", *columns, "n", *(["word"] if size == 1 else [])])
+            yield pa.RecordBatch.from_arrays([
+                langs.dictionary.take(pa.array(lang[first])), *(pa.array(words.key[chosen + i].view(np.int64)) for i in range(size)), pa.array(count),
+            ], ["lang", *columns, "n"])
 
     bounded_batches(texts.sparkSession)
-    found = texts.mapInArrow(run, ", ".join(["lang string", *(f"{c} long" for c in columns), "n long", *(["word string"] if size == 1 else [])]))
-    spelled = [F.any_value("word").alias("word")] if size == 1 else []
-    return found.groupBy("lang", *columns).agg(F.sum("n").alias("n"), *spelled)
+    found = texts.mapInArrow(run, ", ".join(["lang string", *(f"{c} long" for c in columns), "n long"]))
+    # Each batch has counted its phrases, so counting again before the shuffle would only cost time.
+    return found.repartition("lang", *columns).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """Bitmap of the hashes of ``phrases`` (an array of word hashes each)."""
+def _members(phrases: DataFrame, size: int) -> Bitmap:
+    """The hashes of ``phrases``, an array of ``size`` word hashes each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("words").flatten().to_numpy().view(np.uint64)
-            slots = runs_of(keys, size)[::size] % np.uint64(SLOTS)
-            yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).view(np.int64)), pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], ["slot", "bits"])
+            keys = runs_of(batch.column("words").flatten().to_numpy().view(np.uint64), size)[::size]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
-    rows = phrases.select("words").mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(SLOTS // 64, dtype=np.uint64)
-    bitmap[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return bitmap
+    return Bitmap(phrases.select("words").mapInArrow(run, "key long"))
 
 
 def _exact(value: Column) -> Column:
@@ -106,37 +98,31 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"))
     words = work.keep(_counts(texts, 1, None), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    lengths = [words.where(F.col("n") >= at_least).select("lang", F.array("w0").alias("words"), F.col("n").alias("f"))]
+    counted = lengths = words.where(F.col("n") >= at_least).select("lang", F.array("w0").alias("words"), F.col("n").alias("f"))
     for size in range(2, LONGEST + 1):
-        counted = _counts(texts, size, _bitmap(lengths[-1], size - 1)).where(F.col("n") >= at_least)
-        lengths.append(work.keep(counted.select("lang", F.array(*_word_columns(size)).alias("words"), F.col("n").alias("f")), f"phrases-{size}"))
-
-    kept = []
-    for size, phrases in enumerate(lengths[1:], 2):
-        if size < LONGEST:
-            longer = lengths[size]
-            # A longer phrase that is as frequent takes the place of both phrases in it.
-            covered = [longer.select("lang", F.slice("words", start, size).alias("words"), "f") for start in (1, 2)]
-            for part in covered:
-                phrases = phrases.join(part.distinct().hint("merge"), ["lang", "words", "f"], "left_anti")
-        for cut in range(1, size):
-            side = lambda part, name: lengths[part - 1].select("lang", F.col("words").alias(f"_{name}"), F.col("f").alias(name)).hint("merge")
-            kept.append(
-                phrases.withColumns({"_l": F.slice("words", 1, cut), "_r": F.slice("words", cut + 1, size - cut)})
-                .join(side(cut, "l"), ["lang", "_l"]).join(side(size - cut, "r"), ["lang", "_r"])
-                .select("lang", "words", F.col("f").alias("a"), F.lit(cut).alias("cut"), "l", "r"))
-    cuts = kept[0]
-    for more in kept[1:]:
-        cuts = cuts.unionAll(more)
-    scored = cuts.join(totals, "lang").withColumn("numerator", _exact(F.lit(1000) * F.col("a")) * _exact(F.col("total"))).withColumn(
-        "score", F.expr("numerator div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"))
+        frequent = _counts(texts, size, _members(lengths, size - 1)).where(F.col("n") >= at_least)
+        lengths = work.keep(frequent.select("lang", F.array(*_word_columns(size)).alias("words"), F.col("n").alias("f")), f"phrases-{size}")
+        counted = counted.unionAll(lengths)
+
+    # A phrase that is as frequent takes the place of both phrases that are in it and one word shorter.
+    size = F.size("words")
+    phrases = counted.where(size > 1)
+    covered = phrases.where(size > 2).select("lang", F.explode(F.array(F.slice("words", 1, size - 1), F.slice("words", 2, size - 1))).alias("words"), "f")
+    cuts = phrases.join(covered.hint("merge"), ["lang", "words", "f"], "left_anti").select(
+        "lang", "words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
+    part = lambda name: counted.select("lang", F.col("words").alias(f"_{name}"), F.col("f").alias(name)).hint("merge")
+    scored = (
+        cuts.withColumns({"_l": F.slice("words", F.lit(1), F.col("cut")), "_r": F.slice("words", F.col("cut") + 1, size - F.col("cut"))})
+        .join(part("l"), ["lang", "_l"]).join(part("r"), ["lang", "_r"]).join(totals, "lang")
+        .withColumn("numerator", _exact(F.lit(1000) * F.col("a")) * _exact(F.col("total")))
+        .withColumn("score", F.expr("numerator div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")))
     best = scored.groupBy("lang", "words", "a", F.col("total").alias("n")).agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")).select(
         "lang", "words", "a", "n", "best.score", "best.l", "best.r")
     # Ties at the last place stay until the phrases are spelled out.
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     first = work.keep(best.withColumn("place", F.rank().over(order)).where(F.col("place") <= top).drop("place"), "first")
-    spelled = first.select("lang", "words", F.posexplode("words").alias("at", "w0")).join(
-        words.where(F.col("n") >= at_least).select("lang", "w0", "word"), ["lang", "w0"]).groupBy("lang", "words").agg(
+    keys = first.select("lang", "words", F.posexplode("words").alias("at", "key"))
+    spelled = keys.join(spell(texts, IN_WORD, keys), "key").groupBy("lang", "words").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda x: x.word), " ").alias("phrase"))
     ranked = first.join(spelled, ["lang", "words"]).withColumn("rank", F.row_number().over(order.orderBy(F.desc("score"), F.desc("a"), "phrase")))
     return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

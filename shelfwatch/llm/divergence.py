@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tables import Workspace, bounded_batches, documents
-from shelfwatch.llm.words import bytes_in, split_words
+from shelfwatch.llm.words import bytes_in, spell, split_words
 
 #: Shares of a source's words are whole numbers of this part.
 UNIT = 1_000_000_000
@@ -32,27 +32,30 @@ TERM_BYTES = bytes_in(bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"
 
 
 def _source_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of every term in each (lang, source), and the number of its documents there."""
+    """Occurrences of every term in each source of a language (``n``) and in the whole language (``all``), and its ``docs`` there.
+
+    Languages, sources and terms are given by their hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch.column("text"), TERM_BYTES)
-            if not len(words.key):
-                continue
-            langs, sources = batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
-            group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-            _, first, term = np.unique(words.key, return_index=True, return_inverse=True)
-            in_texts, n = np.unique(words.text * len(first) + term, return_counts=True)
-            in_groups, place = np.unique(group[in_texts // len(first)] * len(first) + in_texts % len(first), return_inverse=True)
-            group, term = in_groups // len(first), in_groups % len(first)
-            yield pa.RecordBatch.from_arrays([
-                langs.dictionary.take(pa.array(group // len(sources.dictionary))), sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-                words.strings(first).take(pa.array(term)), pa.array(np.bincount(place, weights=n).astype(np.int64)), pa.array(np.bincount(place)),
-            ], ["lang", "source", "term", "n", "docs"])
+            sources, row, group = np.unique(batch.column("source_key").to_numpy(), return_index=True, return_inverse=True)
+            terms, term = np.unique(words.key, return_inverse=True)
+            in_texts, n = np.unique(words.text * len(terms) + term, return_counts=True)
+            in_groups, place = np.unique(group[in_texts // max(1, len(terms))] * len(terms) + in_texts % max(1, len(terms)), return_inverse=True)
+            group, term = in_groups // max(1, len(terms)), in_groups % max(1, len(terms))
+            langs = batch.column("lang_key").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                langs[group], sources[group], terms[term].view(np.int64), np.bincount(place, weights=n).astype(np.int64), np.bincount(place),
+            )], ["lang_key", "source_key", "key", "n", "docs"])
 
     bounded_batches(docs.sparkSession)
-    found = docs.mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    found = docs.select("text", "lang_key", "source_key").mapInArrow(run, "lang_key long, source_key long, key long, n long, docs long")
+    # Each batch has counted its terms, so one shuffle by term serves both sums.
+    term = Window.partitionBy("lang_key", "key")
+    return found.repartition("lang_key", "key").groupBy("lang_key", "key", "source_key").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).select(
+        "lang_key", "source_key", "key", "n", F.sum("n").over(term).alias("all"), F.sum("docs").over(term).alias("docs"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
@@ -86,41 +89,48 @@ def pair_divergences(counts: np.ndarray, widths: np.ndarray, totals: np.ndarray)
     return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64), np.array(values, dtype=np.int64)
 
 
-def _pairs(counts: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+def _classes(counts: DataFrame) -> DataFrame:
+    """Terms that every source uses equally often, merged: one of them (``key``) and their number (``width``)."""
+    alike = [F.bit_xor(F.xxhash64("source_key", "n", F.lit(seed))).alias(f"h{seed}") for seed in (1, 2)]
+    return counts.groupBy("lang_key", "key").agg(*alike).groupBy("lang_key", "h1", "h2").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("width"))
+
+
+def _pairs(counts: DataFrame, classes: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     """The divergence ``value`` of every source from each other source (``item``) of its language."""
-    alike = [F.bit_xor(F.xxhash64("source", "n", F.lit(seed))).alias(f"h{seed}") for seed in (1, 2)]
-    classes = counts.groupBy("lang", "term").agg(*alike).groupBy("lang", "h1", "h2").agg(F.min("term").alias("term"), F.count(F.lit(1)).alias("width"))
-    classes = work.keep(classes, "classes")
-    sources = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
-    blocks = work.keep(classes.groupBy("lang").agg(F.count(F.lit(1)).alias("classes")).join(sources, "lang").select(
-        "lang", F.ceil(F.col("classes") * F.col("sources") / BLOCK).alias("blocks")), "blocks")
-    entries = counts.join(classes, ["lang", "term"]).join(blocks, "lang").select(
-        "lang", F.pmod("h1", "blocks").alias("block"), "term", "source", "n", "width")
-    columns = groups.join(blocks, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "total")
+    sources = groups.groupBy("lang_key").agg(F.count(F.lit(1)).alias("sources"))
+    blocks = work.keep(classes.groupBy("lang_key").agg(F.count(F.lit(1)).alias("classes")).join(sources, "lang_key").select(
+        "lang_key", F.ceil(F.col("classes") * F.col("sources") / BLOCK).alias("blocks")), "blocks")
+    entries = counts.join(classes, ["lang_key", "key"]).join(blocks, "lang_key").select(
+        "lang_key", F.pmod("h1", "blocks").alias("block"), "key", "source_key", "n", "width")
+    columns = groups.join(blocks, "lang_key").select(
+        "lang_key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "lang", "source", "source_key", "total")
 
     def run(entries: pa.Table, columns: pa.Table) -> pa.Table:
-        sources = columns.column("source").combine_chunks()
-        terms = entries.column("term").combine_chunks().dictionary_encode()
-        rows = terms.indices.to_numpy()
-        counts = np.zeros((len(terms.dictionary), len(sources)), dtype=np.int64)
-        widths = np.zeros(len(terms.dictionary), dtype=np.int64)
-        place = {source: i for i, source in enumerate(sources.to_pylist())}
-        counts[rows, [place[s] for s in entries.column("source").to_pylist()]] = entries.column("n").to_numpy()
-        widths[rows] = entries.column("width").to_numpy()
+        columns = columns.combine_chunks().sort_by("source_key")
+        terms, row = np.unique(entries.column("key").to_numpy(), return_inverse=True)
+        counts = np.zeros((len(terms), len(columns)), dtype=np.int64)
+        widths = np.zeros(len(terms), dtype=np.int64)
+        counts[row, np.searchsorted(columns.column("source_key").to_numpy(), entries.column("source_key").to_numpy())] = entries.column("n").to_numpy()
+        widths[row] = entries.column("width").to_numpy()
         left, right, values = pair_divergences(counts, widths, columns.column("total").to_numpy())
-        langs = columns.column("lang").combine_chunks().take(pa.array(left))
-        return pa.table([langs, sources.take(pa.array(left)), sources.take(pa.array(right)), pa.array(values)], ["lang", "source", "item", "value"])
+        return pa.table([columns.column("lang").take(pa.array(left)), columns.column("source").take(pa.array(left)),
+                         columns.column("source").take(pa.array(right)), pa.array(values)], ["lang", "source", "item", "value"])
 
-    parts = entries.groupBy("lang", "block").cogroup(columns.groupBy("lang", "block")).applyInArrow(
+    parts = entries.groupBy("lang_key", "block").cogroup(columns.groupBy("lang_key", "block")).applyInArrow(
         run, "lang string, source string, item string, value long")
     # A language without a vocabulary has no blocks, but its pairs count with 0.
-    bare = groups.join(blocks, "lang", "left_anti").select("lang", "source")
+    bare = groups.join(blocks, "lang_key", "left_anti").select("lang", "source")
     none = bare.join(bare.withColumnRenamed("source", "item"), "lang").where("source != item").withColumn("value", F.lit(0).cast("long"))
     return parts.unionByName(none).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
-def _exact_share(count: str, total: str) -> Column:
-    return F.expr(f"1 + (cast({UNIT} as decimal(10,0)) * cast({count} + 1 as decimal(19,0))) div cast({total} as decimal(19,0))")
+def _share(count: str, total: str) -> Column:
+    """What ``shares`` does, as a column."""
+    rest, share = F.col(count) + 1, F.lit(1)
+    for unit in (1_000_000, 1000, 1):
+        share = share + F.call_function("div", rest * 1000, F.col(total)) * unit
+        rest = rest * 1000 % F.col(total)
+    return share
 
 
 def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -137,24 +147,28 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     work = Workspace(docs.sparkSession, "divergence")
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
-    found = work.keep(_source_counts(docs), "found")
-    kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all")).where(F.col("docs") >= at_least).drop("docs")
-    kept = work.keep(kept, "vocabulary")
-    counts = work.keep(found.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "all"), "counts")
-    work.drop("found")
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all").alias("lang_words"))
+    docs = docs.withColumns({"lang_key": F.xxhash64("lang"), "source_key": F.xxhash64("lang", "source")})
+    counts = work.keep(_source_counts(docs).where(F.col("docs") >= at_least).drop("docs"), "counts")
+    classes = work.keep(_classes(counts), "classes")
+    sizes = classes.groupBy("lang_key").agg(F.sum("width").alias("terms")).join(
+        counts.groupBy("lang_key").agg(F.sum("n").alias("lang_words")), "lang_key")
+    words = counts.groupBy("source_key").agg(F.sum("n").alias("words"))
     groups = work.keep(
-        docs.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("words")), ["lang", "source"], "left")
-        .join(sizes, "lang", "left").select("lang", "source", (F.coalesce("words", F.lit(0)) + F.coalesce("terms", F.lit(0))).alias("total"),
-                                            (F.col("lang_words") + F.col("terms")).alias("lang_total")), "groups")
-
-    pairs = _pairs(counts.select("lang", "source", "term", "n"), groups.select("lang", "source", "total"), work)
-    terms = counts.join(groups, ["lang", "source"]).withColumns({
-        "p": _exact_share("n", "total"), "q": _exact_share("all", "lang_total")}).where("p > q").select(
-        "lang", "source", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
+        docs.select("lang", "source", "lang_key", "source_key").distinct().join(words, "source_key", "left").join(sizes, "lang_key", "left").select(
+            "lang", "source", "lang_key", "source_key", (F.coalesce("words", F.lit(0)) + F.coalesce("terms", F.lit(0))).alias("total"),
+            (F.col("lang_words") + F.col("terms")).alias("lang_total")), "groups")
+
+    terms = counts.join(groups.select("source_key", "total", "lang_total"), "source_key").select(
+        "source_key", "key", _share("n", "total").alias("p"), _share("all", "lang_total").alias("q")).where("p > q").select(
+        "source_key", "key", F.expr("(p - q) * (p - q) div q").alias("value"))
+    # Ties at the last place stay until the terms are spelled out.
+    place = F.rank().over(Window.partitionBy("source_key").orderBy(F.desc("value")))
+    first = work.keep(terms.withColumn("place", place).where(F.col("place") <= top), "first")
+    terms = first.join(spell(docs, TERM_BYTES, first), "key").join(groups, "source_key").select("lang", "source", F.col("word").alias("item"), "value")
+
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda rows, part: rows.withColumn("rank", F.row_number().over(order)).select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
-    return ranked(pairs, "pair").unionAll(ranked(terms, "term").where(F.col("rank") <= top))
+    return ranked(_pairs(counts, classes, groups, work), "pair").unionAll(ranked(terms, "term").where(F.col("rank") <= top))
 
 
 def document_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:

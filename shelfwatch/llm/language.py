@@ -17,6 +17,8 @@ from shelfwatch.llm.tables import documents, map_batches
 UNKNOWN = "und"
 BITS = 16
 PIECE = 1 << 17
+#: N-grams that are looked up at once, about.
+LOOKUPS = 1 << 18
 
 
 def ngrams(text: str) -> list[np.ndarray]:
@@ -41,14 +43,39 @@ class LanguageModel:
         self.weights = np.log(smoothed) - np.log(smoothed.sum(axis=0))
         self.prior = np.log(texts / texts.sum()) if len(texts) else np.empty(0)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not any(map(str.isalpha, text or "")):
-            return UNKNOWN, 0.0
-        total = self.prior.copy()
-        for buckets in ngrams(text):
-            total += self.weights[buckets].sum(axis=0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+def predict(texts: list[str | None], languages: list[str], weights: np.ndarray, prior: np.ndarray) -> tuple[list[str], list[float]]:
+    """The likeliest language of each text and its probability.
+
+    The n-grams of many texts are looked up together, as the sparse rows of one matrix.
+    """
+    known = [bool(languages) and any(map(str.isalpha, text or "")) for text in texts]
+    total = np.tile(prior, (len(texts), 1))
+    parts, owners = [], []
+
+    def add() -> None:
+        if parts:
+            starts = np.cumsum([0, *map(len, parts[:-1])])
+            np.add.at(total, owners, np.add.reduceat(weights[np.concatenate(parts)], starts, axis=0))
+            parts.clear()
+            owners.clear()
+
+    waiting = 0
+    for i, text in enumerate(texts):
+        for buckets in ngrams(text) if known[i] else ():
+            if len(buckets):
+                parts.append(buckets)
+                owners.append(i)
+                waiting += len(buckets)
+            if waiting > LOOKUPS:
+                add()
+                waiting = 0
+    add()
+    if not any(known):
+        return [UNKNOWN] * len(texts), [0.0] * len(texts)
+    best = total.argmax(axis=1)
+    score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+    return [languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)], [float(x) if k else 0.0 for x, k in zip(score, known, strict=True)]
 
 
 def train(labelled: DataFrame, text_col: str, lang_col: str, id_col: str, per_language: int = 2000) -> LanguageModel:
@@ -91,12 +118,13 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     and so does every text if the model has learned nothing. Columns of the
     names given for the results are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which executors can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.prior))
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (lang_out, score_out)])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shared.value.predict(text) for text in batch.column(text_col).to_pylist()]
-        columns = [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
+        found, score = predict(batch.column(text_col).to_pylist(), *shared.value)
+        columns = [*batch.columns, pa.array(found, pa.string()), pa.array(score, pa.float64())]
         return pa.RecordBatch.from_arrays(columns, [*batch.schema.names, lang_out, score_out])
 
     schema = kept.withColumns({lang_out: F.lit("").cast("string"), score_out: F.lit(0.0)}).schema

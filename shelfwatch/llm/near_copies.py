@@ -7,9 +7,10 @@
    moved text as well as to changed text, as edit distance does.
 3. A bucket is not turned into pairs. Its most central text, the one that meets
    most others over all buckets, is aligned with the rest. Linked texts form one
-   class. Buckets that still hold several classes go on with their next few
-   central texts, until a round links nothing. What then is left of mixed
-   buckets is compared in blocks of texts, by an index of their shingles.
+   class. Buckets that still hold several classes go on with their next central
+   text, until a round links few of its pairs. What then is left of mixed
+   buckets is compared in blocks of texts, by an index of their shingles, apart
+   from blocks that hold one and the same class.
 4. The alignment finds the longest run of shingles that both texts have in the
    same order, in the band of offsets that the wanted similarity leaves.
 """
@@ -28,8 +29,8 @@ from shelfwatch.llm.shingles import ordered_minima, shingles
 from shelfwatch.llm.tables import Workspace, documents, map_batches, row_key
 
 SIMILAR = 0.8
-#: Central texts of a bucket that each round after the first compares with the others.
-HEADS = 4
+#: Rounds of central texts end when fewer than one in so many of their pairs is linked.
+FEW = 100
 #: Shingles in a block of texts that are compared together, about.
 BLOCK = 1 << 15
 
@@ -122,13 +123,20 @@ def _rest_links(rest: DataFrame, sequences: DataFrame, at_least: float, work: Wo
     # Texts of one family gather in its largest buckets, so that few blocks hold them.
     homes = rest.groupBy("node", "label").agg(F.max(F.struct("size", "key")).alias("home")).select("node", "label", "home.key")
     texts = work.keep(homes.join(sequences, "node"), "rest-texts")
-    parts = texts.groupBy("key").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("parts"))
-    placed = work.keep(texts.drop("shingles").join(parts, "key").select(
-        "node", "label", F.xxhash64("key", F.pmod(F.xxhash64("node"), "parts")).alias("block")), "rest-places")
+    # A class that fills a block gets blocks of its own; the texts of smaller ones share theirs.
+    weights = texts.groupBy("key", "label").agg(F.sum(F.size("shingles")).alias("weight")).withColumn(
+        "pool", F.when(F.col("weight") >= BLOCK, F.col("label")).otherwise(-1))
+    parts = weights.groupBy("key", "pool").agg(F.ceil(F.sum("weight") / BLOCK).alias("parts"))
+    placed = work.keep(texts.drop("shingles").join(weights, ["key", "label"]).join(parts, ["key", "pool"]).select(
+        "node", "label", F.xxhash64("key", "pool", F.pmod(F.xxhash64("node"), "parts")).alias("block")), "rest-places")
     blocks = work.keep(texts.select("node", "shingles").join(placed, "node").groupBy("block").agg(
         F.collect_list(F.struct("node", "label", "shingles")).alias("texts")), "blocks")
     met = rest.select("key", "node").join(placed.select("node", "block"), "node").groupBy("key").agg(F.collect_set("block").alias("blocks"))
     pairs = met.select("blocks", F.explode("blocks").alias("a")).select("a", F.explode("blocks").alias("b")).where("a <= b").distinct()
+    pure = placed.groupBy("block").agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("only"))
+    for end in ("a", "b"):
+        pairs = pairs.join(pure.select(F.col("block").alias(end), F.col("only").alias(f"only_{end}")), end)
+    pairs = work.keep(pairs.where(F.coalesce(F.col("only_a") != F.col("only_b"), F.lit(True))).select("a", "b"), "block-pairs")
     side = lambda name: blocks.select(F.col("block").alias(name), F.col("texts").alias(f"texts_{name}"))
 
     def arrays(texts: pa.StructArray) -> tuple:
@@ -162,6 +170,19 @@ def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     raise RuntimeError("the links did not settle")
 
 
+def _joined(labels: DataFrame, links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """``labels`` after joining the classes that ``links`` connect; only those are labelled anew."""
+    if links.isEmpty():
+        return labels
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"class_{end}")), end)
+    joined = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), work, f"components-{name}")
+    labels = work.keep(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("least")), "label", "left").select(
+        "node", F.coalesce("least", "label").alias("label")), f"labels-{name}")
+    work.drop(*[t for t in work.written if t.startswith(f"components-{name}-")])
+    return labels
+
+
 def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", at_least: float = SIMILAR) -> DataFrame:
     """The class of near-duplicates of every text.
 
@@ -189,39 +210,27 @@ def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         texts.join(distinct.join(centrality.select("node"), "node").select("row", "node"), "row").select("node", "text").dropDuplicates(["node"]),
         shingles, "shingles"), "sequences")
 
-    labels = work.keep(buckets.select("node", F.col("node").alias("label")).distinct(), "labels-0")
+    labels = work.keep(buckets.select("node", F.col("node").alias("label")).distinct(), "labels")
     state = buckets.withColumn("used", F.lit(False))
     for step in count():
         labelled = state.join(labels, "node")
-        # The most central text of each of ``parts`` equal parts of the bucket.
-        parts = HEADS if step else 1
-        central = [F.max(F.when(~F.col("used") & (F.col("node") % parts == part), F.struct("met", "node", "label"))) for part in range(parts)]
-        heads = work.keep(labelled.groupBy("key").agg(
-            F.array_compact(F.array(*central)).alias("heads"), (F.min("label") != F.max("label")).alias("mixed"),
-        ).where("mixed and size(heads) > 0").select("key", "heads"), f"heads-{step}")
+        central = F.max(F.when(~F.col("used"), F.struct("met", "node", "label")))
+        heads = work.keep(labelled.groupBy("key").agg(central.alias("head"), (F.min("label") != F.max("label")).alias("mixed")).where(
+            "mixed and head is not null").select("key", "head"), f"heads-{step}")
         compared = work.keep(labelled.join(heads, "key"), f"compared-{step}")
         # Earlier heads have met the whole bucket.
-        pairs = compared.where("not used").select("node", "label", F.explode("heads").alias("head")).where("label != head.label").select(
-            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+        pairs = work.keep(compared.where("not used and label != head.label").select(
+            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct(), f"pairs-{step}")
         found = work.keep(_verified(pairs, sequences, at_least), f"links-{step}")
         # Buckets of a single class have dropped out.
-        state = compared.select("key", "node", "met", "label", (F.col("used") | F.array_contains("heads.node", F.col("node"))).alias("used"))
-        last = found.isEmpty()
-        if last:
-            found = work.keep(_rest_links(state.where("not used").select("key", "node", "label"), sequences, at_least, work), "links-rest")
-            if found.isEmpty():
-                break
-        # Only the classes that the new links join are labelled anew.
-        for end in ("a", "b"):
-            found = found.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"class_{end}")), end)
-        joined = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), work, f"components-{step}")
-        labels = work.keep(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("least")), "label", "left").select(
-            "node", F.coalesce("least", "label").alias("label")), f"labels-{step + 1}")
-        work.drop(f"heads-{step}", f"compared-{step - 1}", f"links-{step}", f"labels-{step}",
-                  *[t for t in work.written if t.startswith(f"components-{step}-")])
+        state = compared.select("key", "node", "met", (F.col("used") | (F.col("head.node") == F.col("node"))).alias("used"))
+        last = found.count() * FEW <= pairs.count()
+        labels = _joined(labels, found, work, str(step))
         if last:
+            rest = state.where("not used").join(labels, "node").select("key", "node", "label")
+            labels = _joined(labels, work.keep(_rest_links(rest, sequences, at_least, work), "links-rest"), work, "rest")
             break
-        state = state.drop("label")
+        work.drop(f"heads-{step}", f"compared-{step - 1}", f"pairs-{step}", f"links-{step}")
 
     label = F.coalesce("label", "node").alias("label")
     classes = distinct.select("h1", "h2", "node").join(labels, "node", "left").select("h1", "h2", label)

@@ -37,27 +37,29 @@ FREQUENT = 1 << 16
 DERIVED = 256
 
 
-def triples(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(text, triple) of the distinct runs of three words, sorted; a text of fewer words has one run of all."""
-    counts = np.bincount(words.text)
-    texts, values = [], []
+def triples(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of three words of ``texts`` texts, sorted by text and value, and their number in each.
+
+    A text of fewer words has one run of all.
+    """
+    counts = np.bincount(words.text, minlength=texts)
+    runs = np.maximum(counts - WORDS + 1, counts > 0)
+    ends = np.cumsum(runs)
+    values = np.empty(ends[-1] if texts else 0, dtype=np.int64)
     for size in range(1, WORDS + 1):
-        runs = runs_of(words.key, size)
-        text = words.text[: len(runs)]
-        whole = text == words.text[size - 1 :] if len(runs) else np.empty(0, dtype=bool)
-        if size < WORDS:
-            whole &= counts[text] == size
-        texts.append(text[whole])
-        values.append(runs[whole])
-    text, value = np.concatenate(texts), np.concatenate(values)
-    order = np.lexsort((value, text))
-    text, value = text[order], value[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (value[1:] != value[:-1]))[: len(text)]
-    return text[new], value[new]
+        found = runs_of(words.key, size).view(np.int64)
+        text = words.text[: len(found)]
+        whole = (text == words.text[size - 1 :]) & (size == WORDS or counts[text] == size) if len(found) else np.empty(0, dtype=bool)
+        values[np.repeat(counts == size if size < WORDS else counts >= size, runs)] = found[whole]
+    for start, end in zip((ends - runs).tolist(), ends.tolist(), strict=True):
+        values[start:end].sort()
+    text = np.repeat(np.arange(texts), runs)
+    new = np.append(True, (text[1:] != text[:-1]) | (values[1:] != values[:-1]))[: len(text)]
+    return values[new], np.bincount(text[new], minlength=texts)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
 def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +70,12 @@ def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(triples(split_words(batch.column("text"), IN_WORD))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["triple", "n"])
+            found, n = np.unique(triples(split_words(batch.column("text"), IN_WORD), len(batch))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n > 2]), pa.array(n[n > 2])], ["triple", "n"])
 
     top = texts.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).orderBy(
         F.desc("n"), "triple").limit(FREQUENT).toArrow()
-    keys = top.column("triple").to_numpy().view(np.uint64)
+    keys = top.column("triple").to_numpy()
     order = np.argsort(keys)
     return keys[order], len(keys) - order
 
@@ -84,19 +86,24 @@ def _index_entries(texts: DataFrame, at_least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, value = triples(split_words(batch.column("text"), IN_WORD))
-            sizes = np.bincount(text, minlength=len(batch))
+            value, sizes = triples(split_words(batch.column("text"), IN_WORD), len(batch))
+            before = np.append(0, np.cumsum(sizes))
+            hashes = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(value.view(np.uint64) + np.uint64(seed))))[before]) for seed in (1, 2)]
+            # Frequent triples go behind the others of their text.
             place = np.minimum(np.searchsorted(frequent, value), max(0, len(frequent) - 1))
-            rank = np.where(frequent[place] == value, ranks[place], 0) if len(frequent) else np.zeros(len(value), dtype=np.int64)
-            value = value[np.lexsort((value, rank, text))]
-            first = np.arange(len(value)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            late = frequent[place] == value if len(frequent) else np.zeros(len(value), dtype=bool)
+            text = np.repeat(np.arange(len(batch)), sizes)
+            behind = np.flatnonzero(late)
+            behind = behind[np.lexsort((ranks[place[behind]], text[behind]))]
+            n_late = np.bincount(text[behind], minlength=len(batch))
+            ordered = np.empty_like(value)
+            in_text = np.arange(len(value)) - before[text]
+            ordered[np.concatenate([np.flatnonzero(in_text < (sizes - n_late)[text]), np.flatnonzero(in_text >= (sizes - n_late)[text])])] = np.concatenate(
+                [value[~late], value[behind]])
             wanted = np.where(sizes > 0, sizes + sizes * -at_least // 100 + 1, 0)
-            hashes = [np.zeros(len(batch), dtype=np.uint64) for _ in range(2)]
-            for seed, out in enumerate(hashes):
-                np.add.at(out, text, mixed(value + np.uint64(seed + 1)))
             yield pa.RecordBatch.from_arrays([
-                batch.column("row"), *(pa.array(h.view(np.int64)) for h in hashes), pa.array(sizes),
-                _lists(value[first < np.repeat(wanted, sizes)], wanted)], ["row", "h1", "h2", "size", "first"])
+                batch.column("row"), *(pa.array(h.view(np.int64)) for h in hashes), pa.array(sizes), _lists(ordered[in_text < wanted[text]], wanted),
+            ], ["row", "h1", "h2", "size", "first"])
 
     bounded_batches(texts.sparkSession)
     return texts.mapInArrow(run, texts.select("row", *(F.lit(0).cast("long").alias(c) for c in ("h1", "h2", "size")), F.array().cast("array<long>").alias("first")).schema)
@@ -107,10 +114,8 @@ def _sets(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, value = triples(split_words(batch.column("text"), IN_WORD))
-            # Sorted as the signed numbers that Spark stores.
-            value = value.view(np.int64)[np.lexsort((value.view(np.int64), text))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(value, np.bincount(text, minlength=len(batch)))], ["node", "triples"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), _lists(*triples(split_words(batch.column("text"), IN_WORD), len(batch)))], ["node", "triples"])
 
     bounded_batches(texts.sparkSession)
     return texts.select("node", "text").mapInArrow(run, "node long, triples array<long>")
@@ -123,7 +128,7 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, near: DataFrame | None, at_least: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, near: DataFrame | None, at_least: int, work: Workspace, name: str) -> DataFrame:
     """The pairs (a, b) that are similar enough, with what tells them apart (``lost`` only in a, ``gained`` only in b).
 
     ``near`` gives for some sets (``node``) a similar ``base`` and what tells the two apart. An answer for
@@ -141,9 +146,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, near: DataFrame | None, at_least:
         based = pairs.join(near.select(F.col("node").alias("b"), "base", "lost", "gained"), "b", "left").select(
             "a", "b", F.coalesce("base", "b").alias("base"), F.coalesce("lost", none).alias("lost"), F.coalesce("gained", none).alias("gained")
         ).withColumn("part", F.floor(number / DERIVED))
-    groups = based.groupBy("a", "base", "part").agg(F.collect_list(F.struct("b", "lost", "gained")).alias("others"))
+    # Written first: as long as they are small, only the sets that they need are shuffled.
+    groups = work.keep(based.groupBy("a", "base", "part").agg(F.collect_list(F.struct("b", "lost", "gained")).alias("others")), name)
+    bases = sets.join(groups.select(F.col("base").alias("node")).distinct(), "node", "left_semi")
     joined = groups.join(sets.select(F.col("node").alias("a"), F.col("triples").alias("of_a")), "a").join(
-        sets.select(F.col("node").alias("base"), F.col("triples").alias("of_base")), "base")
+        bases.select(F.col("node").alias("base"), F.col("triples").alias("of_base")), "base")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +227,7 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
                 F.col("x.node").alias("a"), F.col("node").alias("b"))
             state = compared.select("block", "node", "size", "place", "met", (F.col("used") | (F.col("node") == F.col("x.node"))).alias("used"))
         pairs = work.keep(pairs.distinct(), f"pairs-{step}")
-        found = work.keep(_linked(pairs, sets, near, at_least), f"links-{step}")
+        found = work.keep(_linked(pairs, sets, near, at_least, work, f"groups-{step}"), f"links-{step}")
         if near is None:
             heads = found.select(F.col("a").alias("node")).distinct()
             near = work.keep(found.groupBy(F.col("b").alias("node")).agg(F.min_by(F.struct("a", "lost", "gained"), "a").alias("one")).join(
@@ -235,6 +242,7 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
                 "node", F.coalesce("least", "label").alias("label")), f"labels-{step}")
         if last:
             break
+        work.drop(f"groups-{step}", f"heads-{step}", f"compared-{step - 1}", *[t for t in work.written if t.startswith(f"components-{step}-")])
         last = 100 * n_links <= pairs.count()
         step += 1
 

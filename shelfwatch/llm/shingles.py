@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 from shelfwatch.llm.rolling import RollingHash, mixed
@@ -16,9 +14,14 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64
 _IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
-@lru_cache(maxsize=1)
+#: Filled in each Python worker on first use.
+_HASHERS: list[RollingHash] = []
+
+
 def _hasher() -> RollingHash:
-    return RollingHash(CHUNK)
+    if not _HASHERS:
+        _HASHERS.append(RollingHash(CHUNK))
+    return _HASHERS[0]
 
 
 def word_hashes(text: str) -> np.ndarray:

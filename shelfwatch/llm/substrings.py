@@ -23,7 +23,7 @@ compared by 64-bit hashes inside buckets that already share their gram.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,14 @@ ROW = "row struct<id: {}, text: long>"
 BLOCKS = (16, 1)
 
 
-@lru_cache(maxsize=1)
+#: Filled in each Python worker on first use.
+_HASHERS: dict[int, RollingHash] = {}
+
+
 def _hasher(length: int) -> RollingHash:
-    return RollingHash(CHUNK + 4 * length)
+    if length not in _HASHERS:
+        _HASHERS[length] = RollingHash(CHUNK + 4 * length)
+    return _HASHERS[length]
 
 
 def _least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -199,9 +204,13 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digest of every document after removing strings of 400 bytes that occur more than once."""
+    """Every document without the strings of 400 bytes that occur more than once, with a digest of its remaining bytes.
+
+    In ``text``, characters that a removal has cut are replaced.
+    """
     out = remove_repeated_strings(documents(spark, tables_dir))
     return out.select(
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.llm.rolling import BASE, mixed
+from shelfwatch.llm.tables import bounded_batches
 
 #: Bytes with A to Z in lower case; all others stand for themselves.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Bytes that are hashed in one step, about. A longer word takes a longer step.
 STEP = 1 << 20
+#: Slots of a bitmap of hashes; it takes 4 MB at any size of corpus.
+SLOTS = 1 << 25
 
 
 def bytes_in(pattern_bytes: bytes) -> np.ndarray:
@@ -85,3 +91,39 @@ def runs_of(keys: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = mixed(out + keys[i : i + len(out)] + np.uint64(i))
     return out
+
+
+class Bitmap:
+    """A set of hashes in fixed memory: it has every member, and may seem to have some others too."""
+
+    def __init__(self, keys: DataFrame):
+        """The hashes in the column ``key``; each task sends at most the words of the bitmap that it fills."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch.column("key").to_numpy().view(np.uint64) % np.uint64(SLOTS)
+                bits = np.uint64(1) << (slots & np.uint64(63))
+                yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).view(np.int64)), pa.array(bits.view(np.int64))], ["slot", "bits"])
+
+        rows = keys.select("key").mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(SLOTS // 64, dtype=np.uint64)
+        self.bits[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys % np.uint64(SLOTS)
+        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def spell(texts: DataFrame, in_word: np.ndarray, wanted: DataFrame) -> DataFrame:
+    """The spelling (``word``) of every hash in the column ``key`` of ``wanted``, read from ``texts``."""
+    members = Bitmap(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = split_words(batch.column("text"), in_word)
+            places = np.flatnonzero(members.has(words.key))
+            keys, first = np.unique(words.key[places], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), words.strings(places[first])], ["key", "word"])
+
+    bounded_batches(texts.sparkSession)
+    return texts.select("text").mapInArrow(run, "key long, word string").distinct().join(wanted.select("key").distinct(), "key", "left_semi")
