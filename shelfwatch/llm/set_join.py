@@ -10,7 +10,9 @@ order, so an index of those finds all pairs. Relations between sets save most of
 3. Each block's most connected set is compared with the others. Linked sets form
    one class, and pairs of one class are skipped from then on. Once such rounds link
    little, the pairs that are left are compared.
-4. What a set shares with another one is derived from what it shares with a highly
+4. Sets also leave a profile: how many of their triples fall into each of some buckets.
+   Where two profiles differ by more than the sets may, the sets aren't read at all.
+5. What a set shares with another one is derived from what it shares with a highly
    similar third one: only the few triples that tell the two apart are looked up.
 """
 
@@ -58,6 +60,19 @@ def triples(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.bincount(text[new], minlength=texts)
 
 
+def profile(triples: np.ndarray) -> bytes:
+    """Triples per bucket, about eight; similar sizes have as many buckets or twice as many."""
+    buckets = 1 << max(0, len(triples).bit_length() - 3)
+    return np.minimum(np.bincount(triples & (buckets - 1), minlength=buckets), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of triples that only one of two sets has for sure, by their profiles."""
+    x, y = (np.frombuffer(p, dtype=np.uint8).astype(np.int64) for p in (a, b))
+    buckets = min(len(x), len(y))
+    return int(np.abs(x.reshape(-1, buckets).sum(axis=0) - y.reshape(-1, buckets).sum(axis=0)).sum())
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
@@ -81,7 +96,7 @@ def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index_entries(texts: DataFrame, at_least: int) -> DataFrame:
-    """Size, hashes and first triples of every text's set."""
+    """Size, hashes, first triples and profile of every text's set."""
     frequent, ranks = _frequent(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,10 +118,12 @@ def _index_entries(texts: DataFrame, at_least: int) -> DataFrame:
             wanted = np.where(sizes > 0, sizes + sizes * -at_least // 100 + 1, 0)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), *(pa.array(h.view(np.int64)) for h in hashes), pa.array(sizes), _lists(ordered[in_text < wanted[text]], wanted),
-            ], ["row", "h1", "h2", "size", "first"])
+                pa.array([profile(value[a:b]) for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True)], pa.binary()),
+            ], ["row", "h1", "h2", "size", "first", "profile"])
 
     bounded_batches(texts.sparkSession)
-    return texts.mapInArrow(run, texts.select("row", *(F.lit(0).cast("long").alias(c) for c in ("h1", "h2", "size")), F.array().cast("array<long>").alias("first")).schema)
+    return texts.mapInArrow(run, texts.select("row", *(F.lit(0).cast("long").alias(c) for c in ("h1", "h2", "size")), F.array().cast("array<long>").alias("first"),
+                                               F.lit(b"").alias("profile")).schema)
 
 
 def _sets(texts: DataFrame) -> DataFrame:
@@ -121,6 +138,23 @@ def _sets(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node long, triples array<long>")
 
 
+def _close(pairs: DataFrame, profiles: DataFrame, at_least: int) -> DataFrame:
+    """The pairs (a, b) whose profiles don't rule out that they are similar enough."""
+    for end in ("a", "b"):
+        pairs = pairs.join(profiles.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("profile").alias(f"profile_{end}")), end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = [least_difference(a, b) for a, b in zip(batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist(), strict=True)]
+            # Sets that differ in d triples share (sizes - d) / 2, which is at_least percent of (sizes + d) / 2.
+            near = pa.array((sizes - apart) * 100 >= (sizes + apart) * at_least, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], ["a", "b"])
+
+    bounded_batches(pairs.sparkSession)
+    return pairs.mapInArrow(run, "a long, b long")
+
+
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each member of ``a``, whether the sorted set ``b`` has it."""
     if not len(b):
@@ -193,8 +227,8 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     work = Workspace(docs.sparkSession, "set-join")
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     entries = work.keep(_index_entries(texts, at_least), "entries")
-    nodes = work.keep(entries.where("size > 0").groupBy("h1", "h2").agg(F.any_value(F.struct("row", "size", "first")).alias("one")).select(
-        F.monotonically_increasing_id().alias("node"), "h1", "h2", "one.row", "one.size", "one.first"), "nodes")
+    nodes = work.keep(entries.where("size > 0").groupBy("h1", "h2").agg(F.any_value(F.struct("row", "size", "first", "profile")).alias("one")).select(
+        F.monotonically_increasing_id().alias("node"), "h1", "h2", "one.row", "one.size", "one.first", "one.profile"), "nodes")
 
     lists = nodes.select("node", "size", F.posexplode("first").alias("place", "triple"))
     lists = lists.join(lists.groupBy("triple").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("triple"), "triple")
@@ -206,7 +240,7 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     met = work.keep(blocks.groupBy("node").agg(F.sum("n").alias("met")), "met")
     state = work.keep(blocks.join(met, "node").select("block", "node", "size", "place", "met", F.lit(False).alias("used")), "state")
     work.drop("lists", "sizes", "blocks")
-    sets = work.keep(_sets(texts.join(nodes.join(met, "node").select("row", "node"), "row").dropDuplicates(["node"])), "sets")
+    profiles = work.keep(nodes.join(met, "node").select("node", "row", "size", "profile"), "profiles")
 
     labels = work.keep(met.select("node", F.col("node").alias("label")), "labels")
     near, last, step = None, False, 0
@@ -227,7 +261,13 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
                 F.col("x.node").alias("a"), F.col("node").alias("b"))
             state = compared.select("block", "node", "size", "place", "met", (F.col("used") | (F.col("node") == F.col("x.node"))).alias("used"))
         pairs = work.keep(pairs.distinct(), f"pairs-{step}")
-        found = work.keep(_linked(pairs, sets, near, at_least, work, f"groups-{step}"), f"links-{step}")
+        close = work.keep(_close(pairs, profiles, at_least), f"close-{step}")
+        needed = close.select(F.explode(F.array("a", "b")).alias("node"))
+        if near is not None:
+            needed = needed.unionAll(near.join(needed, "node", "left_semi").select("base"))
+        rows = work.keep(profiles.join(needed.distinct(), "node", "left_semi").select("row", "node"), f"needed-{step}")
+        sets = work.keep(_sets(texts.join(rows, "row").dropDuplicates(["node"])), f"sets-{step}")
+        found = work.keep(_linked(close, sets, near, at_least, work, f"groups-{step}"), f"links-{step}")
         if near is None:
             heads = found.select(F.col("a").alias("node")).distinct()
             near = work.keep(found.groupBy(F.col("b").alias("node")).agg(F.min_by(F.struct("a", "lost", "gained"), "a").alias("one")).join(
@@ -242,7 +282,7 @@ def linked_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
                 "node", F.coalesce("least", "label").alias("label")), f"labels-{step}")
         if last:
             break
-        work.drop(f"groups-{step}", f"heads-{step}", f"compared-{step - 1}", *[t for t in work.written if t.startswith(f"components-{step}-")])
+        work.drop(f"sets-{step}", f"groups-{step}", f"heads-{step}", f"compared-{step - 1}", *[t for t in work.written if t.startswith(f"components-{step}-")])
         last = 100 * n_links <= pairs.count()
         step += 1
 

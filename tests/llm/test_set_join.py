@@ -2,7 +2,9 @@ import random
 import re
 from collections import defaultdict
 
-from shelfwatch.llm.set_join import document_links, linked_texts
+import numpy as np
+
+from shelfwatch.llm.set_join import document_links, least_difference, linked_texts, profile
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -71,3 +73,13 @@ def test_odd_rows(spark):
     assert groups(docs) == plain_groups(rows)
     assert not groups(docs.limit(0))
     assert linked_texts(spark.createDataFrame([(None, "a b c d"), (3, "a b c d")], "doc_id long, text string")).where("component_id = 3").count() == 2
+
+
+def test_profiles_never_overstate_a_difference():
+    rng = np.random.default_rng(1)
+    for size in (1, 7, 8, 15, 16, 500, 20_000):
+        a = np.unique(rng.integers(-(2**63), 2**63 - 1, size))
+        for changed in (0, 1, size // 20, size // 2):
+            b = np.unique(np.concatenate([a[changed:], rng.integers(-(2**63), 2**63 - 1, changed + size // 9)]))
+            assert least_difference(profile(a), profile(b)) <= len(np.setxor1d(a, b))
+    assert least_difference(profile(a), profile(rng.integers(-(2**63), 2**63 - 1, size))) > size // 5
