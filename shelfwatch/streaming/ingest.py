@@ -111,63 +111,6 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
         write_alerts(wh, [key], address)
 
-    query = (
-        read_page_stream(spark, source, files_per_trigger).writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return out
-
-
-OBS_SCHEMA = (
-    "page_id BIGINT, variant_pos INT, platform STRING, item_id STRING, name STRING, brand STRING, currency STRING, "
-    "color STRING, size STRING, original_price DOUBLE, current_price DOUBLE, inventory INT, in_stock BOOLEAN, "
-    "url STRING, asof TIMESTAMP_NTZ, run_id BIGINT, epoch BIGINT"
-)
-
-
-def stream_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
-    return spark.read.schema(OBS_SCHEMA).parquet(f"{out}/observations").select(*extract.OBSERVATION_OUT)
-
-
-def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), fresh_workspace(spark, "page-stream"))
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/page_quarantine").select(
-        *extract.QUARANTINE_COLUMNS)
-
-
-def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
-                  address: str = "alerts@example.com") -> DataFrame:
-    """One tracking cycle per micro-batch of landed pages, into a warehouse seeded with the stored tables.
-
-    Each epoch's new pages become observations (failures quarantined), load as
-    warehouse batch ``epoch + 1``, and the SKUs they touch are checked for
-    changes; alerts and one outbox message per epoch with alerts are written.
-    Returns the alerts of all epochs.
-    """
-    from shelfwatch.plans.cycle import ALERTS_SCHEMA, read_run_table, write_alerts, write_run_table
-
-    apply_job_conf(spark)
-    wh = Warehouse(spark, warehouse_dir or fresh_workspace(spark, "ingest-stream"), seed_dir=tables_dir).init()
-    out = wh.root
-    mkdirs(spark, f"{out}/seen_pages")
-    mkdirs(spark, f"{out}/alerts")
-
-    def cycle(batch: DataFrame, epoch: int) -> None:
-        key = epoch + 1
-        fresh = _new_pages(spark, batch, out, epoch)
-        staged = extract.staged_pages(fresh)
-        _write_epoch(staged.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
-        fields = spark.read.parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
-        obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
-        write_run_table(quarantine.withColumn("batch_id", F.lit(key)), wh.path("page_quarantine"))
-        load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
-        write_run_table(touched_alerts(wh, key).withColumn("batch_id", F.lit(key)), wh.path("alerts"))
-        alerts = read_run_table(spark, wh.path("alerts"), ALERTS_SCHEMA).where(F.col("batch_id") == key).drop(
-            "batch_id")
-        write_run_table(digest.alert_outbox(alerts, address).withColumn("batch_id", F.lit(key)), wh.path("outbox"))
-
     query = (
         read_page_stream(spark, stream_source(spark, tables_dir, "product_pages")).writeStream.foreachBatch(cycle)
         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
