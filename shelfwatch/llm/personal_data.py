@@ -1,22 +1,24 @@
 """Personal data in texts, found behind common disguises and marked at its place in the source.
 
 Identifiers are searched twice: in the text as it is, and in a normalised copy.
-Transducers write the copy: look-alike letters and wide digits become the ASCII
-characters that they imitate, runs of spelled digits become digits, and "at" and
-"dot" in an address become signs. Each keeps the offsets of what it replaces, by
-which spans of the copy lead back to the source.
+Transducers write the copy: invisible characters go, look-alike and styled letters
+and the digits of all scripts become the ASCII characters that they stand for, runs
+of spelled digits become digits, and "at" and "dot" in an address become signs. Each
+keeps the offsets of what it replaces, by which spans of the copy lead back to the
+source.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+import unicodedata
 from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.spans import Spans
 from shelfwatch.llm.tables import documents, map_batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,10 +34,27 @@ LOOKALIKES = str.maketrans(
     "аВЕеКМНОоРрСсТухХіІјЈѕЅԁԛԝΑΒΕΖΗΙΚΜΝΟοΡΤΥΧ",
     "aBEeKMHOoPpCcTyxXiIjJsSdqwABEZHIKMNOoPTYX",
 )
-#: Full-width forms stand at a fixed distance from the ASCII characters.
-LOOKALIKES |= {code + 0xFEE0: code for code in range(0x21, 0x7F)}
 LOOKALIKES |= {ord(x): ord(".") for x in "。․"}
-_FOREIGN = re.compile("[" + re.escape("".join(map(chr, LOOKALIKES))) + "]+")
+
+
+def _plain_form(char: str) -> str | None:
+    """The ASCII character that ``char`` is a styled, wide or foreign form of."""
+    if char.isdecimal():
+        return str(unicodedata.decimal(char))
+    kind = unicodedata.category(char)
+    if kind in ("Zs", "Pd"):
+        return " " if kind == "Zs" else "-"
+    style, _, code = unicodedata.decomposition(char).partition(" ")
+    if style in ("<font>", "<wide>", "<circle>") and " " not in code and int(code, 16) < 128:
+        return chr(int(code, 16))
+    return None
+
+
+#: All such characters lie in the first two planes.
+LOOKALIKES |= {code: ord(form) for code in range(0x80, 0x20000) if (form := _plain_form(chr(code)))}
+#: Soft hyphens, zero-width characters and marks of writing direction.
+_HIDDEN = re.compile("[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+")
+_FOREIGN = re.compile(r"[^\x00-\x7f]+")
 
 DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
@@ -48,12 +67,12 @@ _PARTLY_SPELLED = re.compile(rf"\b(?:(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s,-]+{_DIG
 _NUMBER_DOT = re.compile(r"(?<=[0-9])\s{1,3}dot\s{1,3}(?=[0-9])", re.IGNORECASE)
 _OPEN, _CLOSE = r"\s{0,3}[(\[{<]\s{0,3}", r"\s{0,3}[)\]}>]\s{0,3}"
 _BRACKETED = re.compile(rf"{_OPEN}(at|@|dot|\.){_CLOSE}", re.IGNORECASE)
-_NAME = r"[A-Za-z0-9_%+-]{1,64}+"
-_DOTTED = rf"(?:(?:\.|\s{{1,3}}dot\s{{1,3}}){_NAME})"
+#: Names joined by dots, written or spoken. Possessive, so that long ones are read once.
+_DOTTED = re.compile(r"(?<![\w.])[A-Za-z0-9_%+-]++(?:(?:\.|\s{1,3}dot\s{1,3})[A-Za-z0-9_%+-]++)*+", re.IGNORECASE)
 #: Ends of spoken addresses. Country codes that are also common words are left out.
 DOMAIN_ENDS = "com org net edu gov info biz io co dev app eu uk us ca au nz ie fr de es pt nl ch pl se dk fi ru jp cn br mx"
-# Bare words count only where the whole reads as an address: name at host dot domain.
-_SPOKEN = re.compile(rf"(?<![\w.]){_NAME}{_DOTTED}{{0,4}}(?:@|\s{{1,3}}at\s{{1,3}}){_NAME}{_DOTTED}{{0,4}}(?:\s{{1,3}}dot\s{{1,3}}(?:{DOMAIN_ENDS.replace(' ', '|')}))\b", re.IGNORECASE)
+_SPOKEN_END = re.compile(rf"\s{{1,3}}dot\s{{1,3}}(?:{DOMAIN_ENDS.replace(' ', '|')})\b", re.IGNORECASE)
+_AT = re.compile(r"@|\s{1,3}at\s{1,3}", re.IGNORECASE)
 _SPOKEN_SIGN = re.compile(r"\s+(at|dot)\s+", re.IGNORECASE)
 
 
@@ -124,9 +143,30 @@ class Rewritten:
         return source_end + offset - end
 
 
+def _spoken_addresses(text: str) -> list[tuple[int, int]]:
+    """Where bare words read as an address: name at host dot domain."""
+    if not _SPOKEN_END.search(text):
+        return []
+    found, free = [], 0
+    names = [m.span() for m in _DOTTED.finditer(text)]
+    for i, (start, end) in enumerate(names):
+        # A spoken "at" is a name of its own.
+        for host, last in names[i + 1 : i + 3]:
+            if start >= free and host - end <= 8 and _AT.fullmatch(text, end, host):
+                ends = [m.end() for m in _SPOKEN_END.finditer(text, host, last)]
+                if ends:
+                    free = ends[-1]
+                    found.append((start, free))
+    return found
+
+
+def _letters(text: str) -> list[tuple[int, int, str]]:
+    return [(*m.span(), new) for m in _FOREIGN.finditer(text) if (new := m[0].translate(LOOKALIKES)) != m[0]]
+
+
 def _transducers(spelled: re.Pattern) -> list:
-    def letters(text):
-        return [(*m.span(), m[0].translate(LOOKALIKES)) for m in _FOREIGN.finditer(text)]
+    def hidden(text):
+        return [(*m.span(), "") for m in _HIDDEN.finditer(text)]
 
     def digits(text):
         word = re.compile(_DIGIT_WORD, re.IGNORECASE)
@@ -137,26 +177,31 @@ def _transducers(spelled: re.Pattern) -> list:
         return [(*m.span(), "@" if m[1].lower() in ("at", "@") else ".") for m in _BRACKETED.finditer(text)]
 
     def spoken(text):
-        return [(m.start() + s.start(), m.start() + s.end(), "@" if s[1].lower() == "at" else ".")
-                for m in _SPOKEN.finditer(text) for s in _SPOKEN_SIGN.finditer(m[0])]
+        return [(*s.span(), "@" if s[1].lower() == "at" else ".")
+                for start, end in _spoken_addresses(text) for s in _SPOKEN_SIGN.finditer(text, start, end)]
 
     def number_dots(text):
         return [(*m.span(), ".") for m in _NUMBER_DOT.finditer(text)]
 
-    return [letters, digits, bracketed, spoken, number_dots]
+    return [hidden, _letters, digits, bracketed, spoken, number_dots]
 
 
 _HINT = re.compile(rf"[({{<\[]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)}}>\]]|\sdot\s|(?:[0-9]|{_DIGIT_WORD})[\s().,-]+{_DIGIT_WORD}\b|\b(?:plus|{_DIGIT_WORD})[\s().,-]+[0-9]", re.IGNORECASE)
 
 
-def disguised(text: str) -> set[tuple[int, int, int]]:
-    """Identifiers that only a normalised copy shows, at their place in ``text``."""
-    if not (_HINT.search(text) or (not text.isascii() and _FOREIGN.search(text))):
+def disguised(text: str, plain: set[tuple[int, int, int]]) -> set[tuple[int, int, int]]:
+    """Identifiers that only a normalised copy shows, at their place in ``text``, unless a ``plain`` one holds them."""
+    if not (_HINT.search(text) or (not text.isascii() and (_HIDDEN.search(text) or _letters(text)))):
         return set()
-    found = _rewritten_identifiers(text, _SPELLED)
-    # A number word after a whole identifier doesn't belong to it, so what the first copy shows stays as it is.
-    more = _rewritten_identifiers(text, _PARTLY_SPELLED)
-    return found | {x for x in more if not any(k == x[0] and a < x[2] and x[1] < b for k, a, b in found)}
+    known = _by_kind(plain)
+    found = {x for x in _rewritten_identifiers(text, _SPELLED) if not known[x[0]].hold(*x[1:])}
+    # A number word after a whole identifier doesn't belong to it, so what has been found stays as it is.
+    known = _by_kind(plain | found)
+    return found | {x for x in _rewritten_identifiers(text, _PARTLY_SPELLED) if not known[x[0]].touch(*x[1:])}
+
+
+def _by_kind(found: set[tuple[int, int, int]]) -> list[Spans]:
+    return [Spans((start, end) for k, start, end in found if k == kind) for kind in range(len(KINDS))]
 
 
 def _rewritten_identifiers(text: str, spelled: re.Pattern) -> set[tuple[int, int, int]]:
@@ -177,10 +222,12 @@ def _rewritten_identifiers(text: str, spelled: re.Pattern) -> set[tuple[int, int
 
 
 def find_identifiers(text: str | None) -> list[tuple[int, int, int, bool]]:
-    """(kind, start, end, disguised) by kind and start; a disguised span that touches a plain one of its kind is left out."""
+    """(kind, start, end, disguised) by kind and start.
+
+    Where a disguise hides a part of an identifier and the rest reads as a plain one, both spans are given.
+    """
     plain = identifiers(text or "")
-    more = {x for x in disguised(text or "") if not any(k == x[0] and a < x[2] and x[1] < b for k, a, b in plain)}
-    return sorted([(*x, False) for x in plain] + [(*x, True) for x in more])
+    return sorted([(*x, False) for x in plain] + [(*x, True) for x in disguised(text or "", plain)])
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.spans import Spans
 from shelfwatch.llm.tables import Workspace, documents, map_batches, row_key
 
 #: Kinds in the order in which spans at the same place are listed.
@@ -44,9 +45,9 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    known = sorted((a, b) for a, _, b, _ in found)
+    known = Spans((a, b) for a, _, b, _ in found)
     for m in TOKEN.finditer(text):
-        if looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in known):
+        if not known.touch(*m.span()) and looks_random(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

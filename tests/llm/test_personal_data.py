@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from shelfwatch.llm.personal_data import KINDS, document_personal_data, find_identifiers, find_personal_data
 
@@ -53,6 +54,29 @@ def test_disguised_identifiers_lead_back_to_the_source():
         assert find_identifiers(clean) == []
 
 
+def test_half_disguised_identifiers_give_both_spans():
+    cases = {
+        "jаne@example.org": ["jаne@example.org", "ne@example.org"],
+        "joe@mail.example dot com": ["joe@mail.example", "joe@mail.example dot com"],
+        "ja\u200bne@exam\u00adple.org": ["ja\u200bne@exam\u00adple.org"],
+        "𝐣𝐚𝐧𝐞@example.org": ["𝐣𝐚𝐧𝐞@example.org"],
+        "١٩٢.١٦٨.٠.١": ["١٩٢.١٦٨.٠.١"],
+        "4111\u00a01111\u20131111\u00a01111": ["4111\u00a01111\u20131111\u00a01111"],
+        "n" * 90 + ".a.b.c.d.e.f at example dot org": ["n" * 90 + ".a.b.c.d.e.f at example dot org"],
+    }
+    for shown, spans in cases.items():
+        text = f"é see {shown} é"
+        assert [text[a:b] for _, a, b, _ in find_identifiers(text)] == spans, shown
+
+
+def test_texts_full_of_identifiers_take_seconds():
+    shown = ["joe@example.org", "jаne@example.org", "kim at example dot com", "192.168.0.1", "a dot b", "x-y"]
+    text = "; ".join(shown * 50_000)
+    started = time.monotonic()
+    assert len(find_identifiers(text)) == 5 * 50_000
+    assert time.monotonic() - started < 60
+
+
 def test_partly_spelled_numbers():
     cases = {
         "+1 415 555 one two three four": "phone", "plus 44 20 seven nine 46 0018": "phone", "4111 1111 1111 one one one one": "card",

@@ -1,7 +1,8 @@
 import hashlib
 import re
+import time
 
-from shelfwatch.llm.secrets import document_secrets, find_secrets
+from shelfwatch.llm.secrets import candidates, document_secrets, find_secrets
 
 # Credentials in this file are made up for the tests.
 KEY = "q7Zt9LmX2vBn4RkW8sYd3HcPfG6j"
@@ -41,3 +42,10 @@ def test_spread_over_owners_separates_examples(spark):
     assert by_id[10] == [[(5, 3, 5 + len(KEY), 1, False)]]
     assert by_id[11] == [[]] and by_id[12] == [[], []] and by_id[None] == [[]]
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_a_text_full_of_secrets_takes_seconds():
+    text = f"password = example123 {KEY} " * 100_000
+    started = time.monotonic()
+    assert [x[1] for x in candidates(text)] == [0, 3] * 100_000
+    assert time.monotonic() - started < 60
