@@ -33,8 +33,8 @@ from shelfwatch.llm.words import Words, bytes_in, runs_of, split_words
 
 WORDS = 3
 IN_WORD = ~bytes_in(b" \t\n\x0b\x0c\r")
-#: Frequent triples that are put last in the order; a longer list would only shorten the index.
-FREQUENT = 1 << 16
+#: Slots that triples are counted in, for their order; the counts take 16 MB at any size of corpus.
+SLOTS, PARTS = 1 << 24, 256
 #: Answers that are derived from one comparison in a row.
 DERIVED = 256
 
@@ -77,44 +77,56 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
-def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Triples that occur in most texts and their ranks, the most frequent one highest.
+def _slots(triples: np.ndarray) -> np.ndarray:
+    return (mixed(triples.view(np.uint64)) % np.uint64(SLOTS)).astype(np.uint32)
 
-    Each batch reports those that it meets in three texts or more. What this misses only makes index lists longer.
+
+def _crowding(texts: DataFrame) -> np.ndarray:
+    """How many triples of all texts fall into each slot, on a scale of logarithms.
+
+    A triple is no more frequent than its slot, so those of the emptiest slots make short index lists.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
-            found, n = np.unique(triples(split_words(batch.column("text"), IN_WORD), len(batch))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 2]), pa.array(n[n > 2])], ["triple", "n"])
+            slots, n = np.unique(_slots(triples(split_words(batch.column("text"), IN_WORD), len(batch))[0]), return_counts=True)
+            counts[slots] += n.astype(np.uint32)
+        # One task's count of a slot goes up to 255; crowded slots stay behind the others all the same.
+        parts = np.minimum(counts, 255).astype(np.uint8).reshape(PARTS, -1)
+        for i in np.flatnonzero(parts.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([parts[i].tobytes()], pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, dtype=np.uint8).astype(np.uint64)
+        for part, n in sums.items():
+            scaled = np.minimum(np.log2(1.0 + n) * 12, 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([scaled.tobytes()], pa.binary())], ["part", "counts"])
 
-    top = texts.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).orderBy(
-        F.desc("n"), "triple").limit(FREQUENT).toArrow()
-    keys = top.column("triple").to_numpy()
-    order = np.argsort(keys)
-    return keys[order], len(keys) - order
+    bounded_batches(texts.sparkSession)
+    columns = "part long, counts binary"
+    crowding = np.zeros((PARTS, SLOTS // PARTS), dtype=np.uint8)
+    for part, counts in texts.select("text").mapInArrow(count, columns).repartition("part").mapInArrow(add, columns).collect():
+        crowding[part] = np.frombuffer(counts, dtype=np.uint8)
+    return crowding.reshape(-1)
 
 
 def _index_entries(texts: DataFrame, at_least: int) -> DataFrame:
     """Size, hashes, first triples and profile of every text's set."""
-    frequent, ranks = _frequent(texts)
+    crowding = _crowding(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             value, sizes = triples(split_words(batch.column("text"), IN_WORD), len(batch))
             before = np.append(0, np.cumsum(sizes))
             hashes = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(value.view(np.uint64) + np.uint64(seed))))[before]) for seed in (1, 2)]
-            # Frequent triples go behind the others of their text.
-            place = np.minimum(np.searchsorted(frequent, value), max(0, len(frequent) - 1))
-            late = frequent[place] == value if len(frequent) else np.zeros(len(value), dtype=bool)
+            # The triples of a text by the crowding of their slots, equal ones by value.
             text = np.repeat(np.arange(len(batch)), sizes)
-            behind = np.flatnonzero(late)
-            behind = behind[np.lexsort((ranks[place[behind]], text[behind]))]
-            n_late = np.bincount(text[behind], minlength=len(batch))
-            ordered = np.empty_like(value)
+            ordered = value[np.argsort(text * 256 + crowding[_slots(value)], kind="stable")]
             in_text = np.arange(len(value)) - before[text]
-            ordered[np.concatenate([np.flatnonzero(in_text < (sizes - n_late)[text]), np.flatnonzero(in_text >= (sizes - n_late)[text])])] = np.concatenate(
-                [value[~late], value[behind]])
             wanted = np.where(sizes > 0, sizes + sizes * -at_least // 100 + 1, 0)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), *(pa.array(h.view(np.int64)) for h in hashes), pa.array(sizes), _lists(ordered[in_text < wanted[text]], wanted),
