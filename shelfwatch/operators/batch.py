@@ -88,11 +88,14 @@ def assign_ids(batch: DataFrame, platforms: DataFrame, specs: DataFrame) -> Data
     )
 
 
+def stored_specs(batch: DataFrame, platforms: DataFrame, specs: DataFrame) -> DataFrame:
+    """Distinct SKU keys of the batch that are stored, with their smallest id."""
+    return batch.select(*SKU_KEY).distinct().join(named_specs(specs, platforms), SKU_KEY)
+
+
 def touched_specs(batch: DataFrame, platforms: DataFrame, specs: DataFrame) -> DataFrame:
     """Distinct SKU keys of the batch: stored ones with their smallest id, new ones with assigned ids."""
-    keys = batch.select(*SKU_KEY).distinct()
-    stored = keys.join(named_specs(specs, platforms), SKU_KEY).select(*SKU_KEY, F.lit(True).alias("stored"),
-                                                                         "specs_id")
+    stored = stored_specs(batch, platforms, specs).select(*SKU_KEY, F.lit(True).alias("stored"), "specs_id")
     fresh = assign_ids(batch, platforms, specs).select(*SKU_KEY, F.lit(False).alias("stored"), "specs_id")
     return stored.unionByName(fresh)
 

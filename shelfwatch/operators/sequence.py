@@ -1,11 +1,9 @@
 """Dense, ordered sequence numbers without a single-partition window.
 
 Surrogate ids must rise in arrival order. ``row_number()`` over an unpartitioned
-window would move every row to one task. Instead rows are cut into ranges of
-the leading order key at approximate quantiles, so ranges hold similar numbers
-of rows whatever the key's distribution; the small table of per-range counts
-gives each range its offset, and ``row_number()`` runs within each range in
-parallel.
+window would move every row to one task. Instead Spark range-partitions the rows
+by their whole order, each task numbers its own range, and the small table of
+per-range counts gives each range its offset.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.session import fresh_workspace, stored
+
 
 def _numeric(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
@@ -52,22 +52,36 @@ def range_of(key: Column, bounds: list) -> Column:
 
 
 def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
-                  ranges: int | None = None, range_key: Column | None = None,
-                  partition_cols: list[str] | None = None) -> DataFrame:
+                  ranges: int | None = None, partition_cols: list[str] | None = None) -> DataFrame:
     """Add ``out`` = ``start`` + 0-based rank of the row in ``order_cols`` order.
 
-    ``order_cols`` should make the order total. Ranges are cut on
-    ``range_key``, a numeric column that never decreases along the order; by
-    default the first order column (numeric or a timestamp). The count table
-    has at most ``ranges + 1`` rows per group, so it stays small.
+    ``order_cols`` should make the order total; ranges are cut on all of them, so
+    rows that share the leading column still spread over many tasks. ``df`` is
+    computed once and written to the shared checkpoint folder in that order.
     With ``partition_cols`` numbering restarts in every group.
     """
-    groups = list(partition_cols or [])
+    if partition_cols:
+        return _with_group_sequence(df, order_cols, out, start, ranges, list(partition_cols))
     spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(ranges, *order_cols).sortWithinPartitions(*order_cols).withColumn(
+        "_place", F.monotonically_increasing_id())
+    # An id holds the range in its upper bits and the row's place within the range in the lower 33.
+    placed = stored(placed, fresh_workspace(spark, "sequence"), "rows").withColumns({
+        "_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))})
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_range").withColumn(
+        out, F.lit(start).cast("long") + F.col("_offset") + F.col("_place")).drop("_range", "_place", "_offset")
+
+
+def _with_group_sequence(df: DataFrame, order_cols: list, out: str, start: int, ranges: int | None,
+                         groups: list[str]) -> DataFrame:
+    """Numbers within groups. Large groups are cut into ranges of the first order column, a number or timestamp."""
     if ranges is None:
-        ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    key = range_key if range_key is not None else _numeric(df, order_cols[0])
-    staged = df.withColumn("_seq_key", key)
+        ranges = max(8, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    staged = df.withColumn("_seq_key", _numeric(df, order_cols[0]))
     bounds = range_bounds(staged, F.col("_seq_key"), ranges)
     if bounds is None:
         return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
@@ -78,11 +92,8 @@ def with_sequence(df: DataFrame, order_cols: list, out: str, start: int = 1,
         *groups, "_seq_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     w = Window.partitionBy(*groups, "_seq_range").orderBy(*order_cols)
-    ranked = staged.withColumn("_rn", F.row_number().over(w))
-    if not groups:
-        offsets = F.broadcast(offsets)
     return (
-        ranked.join(offsets, [*groups, "_seq_range"])
+        staged.withColumn("_rn", F.row_number().over(w)).join(offsets, [*groups, "_seq_range"])
         .withColumn(out, (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_seq_key", "_seq_range", "_rn", "_offset")
     )

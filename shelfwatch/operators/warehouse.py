@@ -14,7 +14,7 @@ batch rewrites identical rows and an empty batch writes nothing.
 Ordered ids. New ids start above every stored id and rise with arrival
 (batch, then fetch time, then position); they are numbered by
 :func:`shelfwatch.operators.sequence.with_sequence`, which ranks within ranges
-of a numeric arrival key in parallel, never in one task.
+of the arrival order in parallel, never in one task.
 
 Several batches load in one pass: each new item and SKU belongs to the first
 batch that shows it, and facts are numbered in (batch, fetch time, position)
@@ -150,13 +150,6 @@ def top_ids(wh: Warehouse, before: int) -> tuple[int, int, int]:
             max_id(wh.table("sku_status", before=before), "status_id"))
 
 
-def arrival_key(batch_ids: list[int], batch: Column, asof: Column, lo: int, span: int) -> Column:
-    """A numeric key that never decreases along (batch, fetch time) order, for cutting id ranges."""
-    idx = F.array_position(F.array(*[F.lit(b) for b in batch_ids]), batch)
-    micros = F.unix_micros(asof.cast("timestamp")) - F.lit(lo)
-    return idx * F.lit(span) + micros
-
-
 def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], position: list[str],
                  valid_col: str | None = None) -> None:
     """Load valid observations of the given batches (all after every loaded batch, or a replay).
@@ -178,11 +171,8 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
     recs = records.where(F.col("batch_id").isin(*batch_ids)).checkpoint(eager=True)
     if valid_col is not None:
         recs = recs.where(F.col(valid_col)).drop(valid_col, "reasons")
-    micros = F.unix_micros(F.col("asof").cast("timestamp"))
-    bounds = recs.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds["lo"] is None:
+    if recs.isEmpty():
         return
-    lo_us, span = int(bounds["lo"]), int(bounds["hi"] - bounds["lo"] + 1)
     arrival = F.struct("batch_id", "asof", *position)
 
     top_p, top_s, top_f = top_ids(wh, first)
@@ -194,8 +184,7 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
         .join(stored_p.select("platform"), "platform", "left_anti")
         .select("platform", F.col("_a.batch_id").alias("batch_id"), F.col("_a.asof").alias("_asof"))
     )
-    fresh_p = with_sequence(fresh_p, ["batch_id", "_asof", "platform"], "_rank",
-                            range_key=F.col("batch_id"))
+    fresh_p = with_sequence(fresh_p, ["batch_id", "_asof", "platform"], "_rank")
     wh.write("platforms", fresh_p.select((F.lit(top_p) + F.col("_rank")).alias("platform_id"), "platform",
                                          "batch_id"))
     all_p = wh.table("platforms", upto=batch_ids[-1]).where(
@@ -220,8 +209,7 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
         .join(stored_s.select(*SKU_KEY), SKU_KEY, "left_anti")
         .select(*SKU_KEY, F.col("_a.batch_id").alias("batch_id"), F.col("_a.asof").alias("_asof"))
     )
-    fresh_s = with_sequence(fresh_s, ["batch_id", "_asof", *SKU_KEY], "_rank",
-                            range_key=arrival_key(batch_ids, F.col("batch_id"), F.col("_asof"), lo_us, span))
+    fresh_s = with_sequence(fresh_s, ["batch_id", "_asof", *SKU_KEY], "_rank")
     wh.write("sku_specs", fresh_s.select((F.lit(top_s) + F.col("_rank")).alias("specs_id"), *SKU_KEY, "batch_id"))
     new_s = wh.delta("sku_specs").where(F.col("batch_id").isin(*batch_ids)).select(
         *SKU_KEY, "specs_id", F.col("batch_id").alias("_inserted_by"))
@@ -233,10 +221,7 @@ def load_batches(wh: Warehouse, records: DataFrame, batch_ids: list[int], positi
         "original_price": F.when(~F.isnan("original_price"), F.col("original_price")),
         "current_price": F.when(~F.isnan("current_price"), F.col("current_price")),
     })
-    facts = with_sequence(
-        facts, ["batch_id", "asof", *position, "platform", "item_id", "color", "size"], "_rank",
-        range_key=arrival_key(batch_ids, F.col("batch_id"), F.col("asof"), lo_us, span),
-    )
+    facts = with_sequence(facts, ["batch_id", "asof", *position, "platform", "item_id", "color", "size"], "_rank")
     wh.write("loaded_facts", facts.withColumn("status_id", F.lit(top_f) + F.col("_rank")))
     loaded = wh.delta("loaded_facts").where(F.col("batch_id").isin(*batch_ids))
     wh.write("sku_status", loaded.select("status_id", "specs_id", *FACT_VALUES, "batch_id"))

@@ -137,7 +137,7 @@ def status_facts(spark, tables_dir):
 def history_for_specs(spark, tables_dir, batch_id=None):
     """Stored history of the stored SKUs one batch touches."""
     t = Tables(spark, tables_dir)
-    touched = touched_specs(spark, tables_dir, batch_id).where("stored")
+    touched = batch_ops.stored_specs(one_batch(spark, tables_dir, batch_id), t.platforms, t.sku_specs)
     full = dimensions.full_status(t.sku_status, t.sku_specs, t.catalog_items, t.platforms)
     return dimensions.history_for_specs(full, touched)
 

@@ -84,7 +84,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
-                  address: str = "alerts@example.com") -> DataFrame:
+                  address: str = "alerts@example.com", files_per_trigger: int = 1) -> DataFrame:
     """One tracking cycle per micro-batch of landed pages, into a warehouse seeded with the stored tables.
 
     Each epoch's new pages become observations (failures quarantined), load as
@@ -112,14 +112,15 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
         write_alerts(wh, [key], address)
 
     query = (
-        read_page_stream(spark, stream_source(spark, tables_dir, "product_pages")).writeStream.foreachBatch(cycle)
+        read_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), files_per_trigger).writeStream.foreachBatch(cycle)
         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return read_run_table(spark, wh.path("alerts"), ALERTS_SCHEMA)
 
 
-def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                        files_per_trigger: int = 1) -> DataFrame:
     """Load the raw variant feed micro-batch by micro-batch; per SKU key, its facts and whether it is new.
 
     Each epoch loads as warehouse batch ``epoch + 1``; its load is committed in
@@ -136,7 +137,7 @@ def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
         load_batches(wh, checked, [epoch + 1], FEED_POSITION, valid_col="valid")
 
     query = (
-        spark.readStream.schema(schemas.SCRAPED_VARIANTS).option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(schemas.SCRAPED_VARIANTS).option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", stream_source(spark, tables_dir, "scraped_variants")[1])
         .parquet(stream_source(spark, tables_dir, "scraped_variants")[0])
         .writeStream.foreachBatch(load).option("checkpointLocation", f"{wh.root}/_checkpoint")

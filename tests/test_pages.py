@@ -103,6 +103,13 @@ def test_second_layout(outputs):
     assert {(r["original_price"], r["current_price"]) for r in sale} == {(8030.0, 5621.0)}
 
 
+def test_stamps_carry_the_page_s_own_time_and_item(pages):
+    stamps = {r.page_id: tuple(r)[1:] for r in extract.stamp_observation(pages).collect()}
+    assert len(stamps) == len(PAGES)
+    assert all(stamps[pid][:3] == (shop, "JPY", T0) for pid, shop, _, _ in PAGES)
+    assert stamps[1][3] == next(arg for pid, _, arg, _ in PAGES if pid == 1) and stamps[5][3] == "90417"
+
+
 def test_copies_count_once(outputs):
     obs, _ = outputs
     assert len([r for r in obs if r["page_id"] == 1]) == 5
