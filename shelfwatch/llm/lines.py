@@ -33,12 +33,14 @@ def _hashed_lines(docs: DataFrame, text_col: str, id_col: str, site_col: str) ->
         "row", "site", "line", "company")
 
 
-def _spread(lines: DataFrame, column: str, sites: int) -> DataFrame:
+def _spread(lines: DataFrame, column: str, sites: int, work: Workspace) -> DataFrame:
     """Lines with at least ``sites`` distinct values of ``column``."""
     sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).alias("estimate"))
-    near = F.col("estimate").between(sites * (1 - NEAR), sites * (1 + NEAR))
-    sure = sketched.where(~near & (F.col("estimate") >= sites)).select("line")
+    # Written first, so that the join below can split a line that very many texts have.
+    sketched = work.keep(sketched.where(F.col("estimate") >= sites * (1 - NEAR)), f"estimates-{column}")
+    near = F.col("estimate") <= sites * (1 + NEAR)
+    sure = sketched.where(~near).select("line")
     exact = lines.join(sketched.where(near).select("line"), "line").groupBy("line", column).agg(
         F.count(F.lit(1)).alias("n")).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
     return sure.unionAll(exact.where(F.col("n") >= sites).select("line"))
@@ -61,7 +63,7 @@ def remove_boilerplate(docs: DataFrame, text_col: str = "text", id_col: str = "d
     wide = work.keep(lines.groupBy("line").agg((F.min("site") != F.max("site")).alias("wide")).where("wide").select("line"), "wide")
     shared = work.keep(lines.join(wide, "line"), "shared")
     work.drop("lines", "wide")
-    boilerplate = work.keep(_spread(shared, "site", sites).join(_spread(shared, "company", sites), "line"), "boilerplate")
+    boilerplate = work.keep(_spread(shared, "site", sites, work).join(_spread(shared, "company", sites, work), "line"), "boilerplate")
     marked = shared.join(boilerplate, "line").groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("_lines"))
     kept = docs.drop(removed_out).withColumn("_row", row_key(id_col, text_col)).join(
         marked.withColumnRenamed("row", "_row"), "_row", "left")
