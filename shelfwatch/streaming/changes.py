@@ -1,13 +1,16 @@
 """Change detection as a stream over arriving fact rows.
 
 Each SKU's last snapshot is kept as streaming state with
-``applyInPandasWithState``: a micro-batch's rows of one SKU are sorted by
-``status_id``, and every consecutive pair that differs is emitted once, in
-append mode. A row at or below the stored id arrived late (or twice): it is
-passed on as a mark without a previous id, and the changes of just the marked
-SKUs are computed again from the stored facts when the stream has caught up. No state expires: evicting a SKU would turn its next change into
-a first sighting. The group a state call sees is bounded by the micro-batch,
-which the source limits with ``maxFilesPerTrigger``.
+``applyInPandasWithState``. A state call costs about as much for one SKU as for
+a thousand, so SKUs are dealt into a fixed number of buckets by a hash of their id, and a
+bucket's state holds the last snapshot of each of its SKUs. A micro-batch's rows
+of a bucket are sorted by SKU and ``status_id``, and every consecutive pair of one
+SKU that differs is emitted once, in append mode. A row at or below its SKU's
+stored id arrived late (or twice): it is passed on as a mark without a previous id,
+and the changes of just the marked SKUs are computed again from the stored facts when
+the stream has caught up. No state expires: evicting a SKU would turn its next
+change into a first sighting. Micro-batches take files up to a number of bytes, so that
+many small files cost no more than a few large ones and a call's rows stay bounded.
 """
 
 from __future__ import annotations
@@ -20,17 +23,19 @@ from shelfwatch import schemas
 from shelfwatch.functions.compare import ABS_TOL, REL_TOL
 from shelfwatch.operators import digest, history
 from shelfwatch.session import apply_job_conf, fresh_workspace, ship_by_value, stored
-from shelfwatch.sources.tables import stream_source
+from shelfwatch.sources.tables import read_file_stream, stream_source
 
 CHANGE_SCHEMA = (
     "specs_id BIGINT, previous_status_id BIGINT, new_status_id BIGINT, previous_price DOUBLE, new_price DOUBLE, "
     "previous_inventory INT, new_inventory INT, previous_in_stock BOOLEAN, new_in_stock BOOLEAN, "
     "previous_asof TIMESTAMP_NTZ, new_asof TIMESTAMP_NTZ"
 )
-STATE_SCHEMA = (
-    "status_id BIGINT, current_price DOUBLE, inventory DOUBLE, inventory_null BOOLEAN, in_stock BOOLEAN, "
-    "asof TIMESTAMP_NTZ"
-)
+STATE_SCHEMA = "snapshots BINARY"
+# One SKU's last snapshot in the state of its bucket.
+SNAPSHOT = [("specs_id", "i8"), ("status_id", "i8"), ("price", "f8"), ("inventory", "f8"), ("inventory_null", "?"),
+            ("in_stock", "?"), ("asof", "M8[us]")]
+# A stream's checkpoint is bound to the number of buckets.
+BUCKETS = 1024
 CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
 
 
@@ -42,61 +47,58 @@ def _close(a, b):
         return np.abs(a - b) <= ABS_TOL + REL_TOL * np.abs(b)
 
 
+def _snapshots(frame):
+    """Fact rows as an array of snapshots."""
+    import numpy as np
+
+    rows = np.empty(len(frame), dtype=SNAPSHOT)
+    rows["specs_id"] = frame["specs_id"].astype("int64")
+    rows["status_id"] = frame["status_id"].astype("int64")
+    rows["price"] = frame["current_price"].to_numpy(dtype="float64")
+    rows["inventory"] = frame["inventory"].to_numpy(dtype="float64", na_value=np.nan)
+    rows["inventory_null"] = frame["inventory"].isna()
+    rows["in_stock"] = frame["in_stock"].to_numpy(dtype=bool)
+    rows["asof"] = frame["asof"].to_numpy()
+    return rows
+
+
 def emit_changes(key, chunks, state):
-    """State function: consecutive pairs of one SKU that differ, continuing from the stored snapshot."""
+    """State function: consecutive pairs of each SKU of a bucket that differ, continuing from the stored snapshots."""
     import numpy as np
     import pandas as pd
 
-    frame = pd.concat(list(chunks), ignore_index=True)
+    rows = np.concatenate([_snapshots(frame) for frame in chunks])
     if state.exists:
-        last = state.get
-        late = frame["status_id"] <= last[0]
+        last = np.frombuffer(state.get[0], dtype=SNAPSHOT)
+        at = np.minimum(np.searchsorted(last["specs_id"], rows["specs_id"]), len(last) - 1)
+        late = (last["specs_id"][at] == rows["specs_id"]) & (rows["status_id"] <= last["status_id"][at])
         if late.any():
-            mark = dict.fromkeys(CHANGE_COLUMNS, [None])
-            yield pd.DataFrame(mark | {"specs_id": [key[0]], "new_status_id": [int(frame.loc[late, "status_id"].min())]})
-        frame = frame[~late]
-    else:
-        last = None
-    frame = frame.sort_values("status_id", kind="stable")
-    if frame.empty:
-        return
-    ids = frame["status_id"].to_numpy(dtype="int64")
-    price = frame["current_price"].to_numpy(dtype="float64")
-    inv_null = frame["inventory"].isna().to_numpy()
-    inv = frame["inventory"].to_numpy(dtype="float64", na_value=np.nan)
-    stock = frame["in_stock"].to_numpy(dtype=bool)
-    asof = frame["asof"].to_numpy()
-    if last is not None:
-        nan = float("nan")
-        ids = np.concatenate([np.array([last[0]], dtype="int64"), ids])
-        price = np.concatenate([np.array([nan if last[1] is None else last[1]], dtype="float64"), price])
-        inv = np.concatenate([np.array([nan if last[2] is None else last[2]], dtype="float64"), inv])
-        inv_null = np.concatenate([np.array([bool(last[3])]), inv_null])
-        stock = np.concatenate([np.array([bool(last[4])]), stock])
-        asof = np.concatenate([np.array([last[5]], dtype=asof.dtype), asof])
-    p, n = slice(0, -1), slice(1, None)
-    price_changed = ~_close(price[p], price[n])
-    both_null = inv_null[p] & inv_null[n]
-    one_null = inv_null[p] ^ inv_null[n]
-    inv_changed = np.where(both_null, False, np.where(one_null, True, ~_close(inv[p], inv[n])))
-    stock_changed = stock[p] != stock[n]
-    mask = price_changed | inv_changed | stock_changed
-    state.update((int(ids[-1]), float(price[-1]), float(inv[-1]) if not inv_null[-1] else None,
-                  bool(inv_null[-1]), bool(stock[-1]), pd.Timestamp(asof[-1]).to_pydatetime()))
-    if not mask.any():
+            first = pd.DataFrame({c: rows[c][late] for c in ("specs_id", "status_id")}).groupby("specs_id", as_index=False).min()
+            mark = {c: [None] * len(first) for c in CHANGE_COLUMNS}
+            yield pd.DataFrame(mark | {"specs_id": first["specs_id"], "new_status_id": first["status_id"]})
+        rows = np.concatenate([last, rows[~late]])
+    rows = rows[np.lexsort((rows["status_id"], rows["specs_id"]))]
+    same_sku = rows["specs_id"][:-1] == rows["specs_id"][1:]
+    state.update((rows[np.append(~same_sku, True)].tobytes(),))
+    old, new = rows[:-1][same_sku], rows[1:][same_sku]
+    one_null = old["inventory_null"] ^ new["inventory_null"]
+    both_null = old["inventory_null"] & new["inventory_null"]
+    changed = (~_close(old["price"], new["price"]) | one_null | (~both_null & ~_close(old["inventory"], new["inventory"]))
+               | (old["in_stock"] != new["in_stock"]))
+    if not changed.any():
         return
+    old, new = old[changed], new[changed]
 
-    def inventory(values, nulls):
-        return pd.array([None if z else int(v) for v, z in zip(values, nulls)], dtype="Int32")
+    def inventory(side):
+        return pd.Series(np.where(side["inventory_null"], 0, side["inventory"]).astype("int32")).astype("Int32").mask(
+            side["inventory_null"])
 
     yield pd.DataFrame({
-        "specs_id": np.full(int(mask.sum()), key[0], dtype="int64"),
-        "previous_status_id": ids[p][mask], "new_status_id": ids[n][mask],
-        "previous_price": price[p][mask], "new_price": price[n][mask],
-        "previous_inventory": inventory(inv[p][mask], inv_null[p][mask]),
-        "new_inventory": inventory(inv[n][mask], inv_null[n][mask]),
-        "previous_in_stock": stock[p][mask], "new_in_stock": stock[n][mask],
-        "previous_asof": asof[p][mask], "new_asof": asof[n][mask],
+        "specs_id": new["specs_id"], "previous_status_id": old["status_id"], "new_status_id": new["status_id"],
+        "previous_price": old["price"], "new_price": new["price"],
+        "previous_inventory": inventory(old), "new_inventory": inventory(new),
+        "previous_in_stock": old["in_stock"], "new_in_stock": new["in_stock"],
+        "previous_asof": old["asof"], "new_asof": new["asof"],
     })
 
 
@@ -106,15 +108,14 @@ def change_stream(facts: DataFrame) -> DataFrame:
 
     ship_by_value(sys.modules[__name__])
     cols = ["status_id", "specs_id", "current_price", "inventory", "in_stock", "asof"]
-    return facts.select(*cols).groupBy("specs_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("specs_id"), F.lit(BUCKETS))
+    return facts.select(*cols, bucket.alias("bucket")).groupBy("bucket").applyInPandasWithState(
         emit_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def read_fact_stream(spark: SparkSession, source: tuple[str, str], files_per_trigger: int = 1) -> DataFrame:
-    """Fact files landing in ``source`` = (folder, file pattern), a bounded number per micro-batch."""
-    folder, pattern = source
-    return (spark.readStream.schema(schemas.SKU_STATUS).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(folder))
+def read_fact_stream(spark: SparkSession, source: tuple[str, str], files_per_trigger: int | None = None) -> DataFrame:
+    """Fact files landing in ``source`` = (folder, file pattern), a bounded amount per micro-batch."""
+    return read_file_stream(spark, source, schemas.SKU_STATUS, files_per_trigger)
 
 
 def late_changes(spark: SparkSession, source: tuple[str, str], emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,11 +123,13 @@ def late_changes(spark: SparkSession, source: tuple[str, str], emitted: DataFram
     late = emitted.where("previous_status_id is null").select("specs_id").distinct()
     folder, pattern = source
     facts = spark.read.schema(schemas.SKU_STATUS).option("pathGlobFilter", pattern).parquet(folder)
-    again = history.change_pairs(facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"]))
+    facts = facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"])
+    again = history.change_pairs(stored(facts, fresh_workspace(spark, "late-facts"), "facts"))
     return late, again.select(*CHANGE_COLUMNS)
 
 
-def run_change_stream(spark: SparkSession, source: tuple[str, str], out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_change_stream(spark: SparkSession, source: tuple[str, str], out_dir: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Process every fact file of ``source`` (until caught up) into a change table under ``out_dir``.
 
     Restarting with the same ``out_dir`` resumes from its checkpoint.

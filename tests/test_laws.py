@@ -35,6 +35,10 @@ def _land(files, folder, start=1_700_000_000, prefix=""):
         os.utime(target, (start + i, start + i))
 
 
+def _epochs(out):
+    return sum(f.isdigit() for f in os.listdir(f"{out}/_checkpoint/commits"))
+
+
 def test_change_stream_equals_replay_across_restart(spark, sf0001):
     folder, files = _landing(spark, sf0001, "sku_status", 4)
     src = tempfile.mkdtemp(prefix="facts-")
@@ -48,6 +52,15 @@ def test_change_stream_equals_replay_across_restart(spark, sf0001):
     assert spark_rows(streamed.select(*changes.CHANGE_COLUMNS)) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
 
 
+def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
+    for name in ("sku_status", "product_pages"):
+        read_table(spark, sf0001, name).repartition(6).write.parquet(f"{tmp_path}/{name}")
+    streamed = changes.run_change_stream(spark, (f"{tmp_path}/sku_status", "*.parquet"), f"{tmp_path}/changes")
+    expected = history.change_pairs(read_table(spark, sf0001, "sku_status"))
+    assert spark_rows(streamed) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
+    assert _epochs(f"{tmp_path}/changes") == 1
+
+
 def test_late_facts_lose_no_change(spark, sf0001):
     """Facts dealt round-robin over the files arrive out of order, with a restart in between."""
     folder = tempfile.mkdtemp(prefix="dealt-")
