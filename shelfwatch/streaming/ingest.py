@@ -3,9 +3,11 @@
 Every stream reads files with an explicit schema and processes each
 micro-batch with ``foreachBatch``. A micro-batch's outputs are written into
 partitions named by its epoch with dynamic partition overwrite, so a batch
-replayed after a failure rewrites the same rows; pages seen in earlier epochs
+replayed after a failure rewrites the same rows; pages walked in earlier epochs
 are dropped with an anti-join on ``page_id``, so a file delivered twice adds
-nothing. The checkpoint folder records which files each epoch took.
+nothing. That join comes after the walk and shuffles only compact fields; neither
+markup nor the earlier ids pass through the driver. The checkpoint folder records which
+files each epoch took.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from shelfwatch import schemas
 from shelfwatch.operators import extract
 from shelfwatch.operators.warehouse import Warehouse, load_batches, mkdirs
 from shelfwatch.session import apply_job_conf, fresh_workspace
-from shelfwatch.sources.tables import stream_source
+from shelfwatch.sources.tables import read_file_stream, stream_source
 
 QUARANTINE_SCHEMA = "page_id BIGINT, platform STRING, run_arg STRING, asof TIMESTAMP_NTZ, reason STRING, epoch BIGINT"
 
@@ -26,33 +28,28 @@ def _write_epoch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
 
 
-def read_page_stream(spark: SparkSession, source: tuple[str, str], files_per_trigger: int = 1) -> DataFrame:
+def read_page_stream(spark: SparkSession, source: tuple[str, str], files_per_trigger: int | None = None) -> DataFrame:
     """Page files landing in ``source`` = (folder, file pattern), with the fixed page schema."""
-    folder, pattern = source
-    return (spark.readStream.schema(schemas.PRODUCT_PAGES).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(folder))
+    return read_file_stream(spark, source, schemas.PRODUCT_PAGES, files_per_trigger)
 
 
 def _new_pages(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> DataFrame:
-    """Pages of this micro-batch not handled by an earlier epoch (by page_id)."""
-    seen = spark.read.schema("page_id BIGINT, epoch BIGINT").parquet(f"{out}/seen_pages").where(
+    """Walked fields of this micro-batch's pages that no earlier epoch had (by page_id), written once."""
+    seen = spark.read.schema("page_id BIGINT, epoch BIGINT").parquet(f"{out}/_walked").where(
         F.col("epoch") < F.lit(epoch))
-    fresh = batch.join(seen.select("page_id"), "page_id", "left_anti")
-    _write_epoch(fresh.select("page_id").distinct().withColumn("epoch", F.lit(epoch)), f"{out}/seen_pages")
-    return fresh
+    fresh = extract.staged_pages(batch).join(seen.select("page_id").hint("merge"), "page_id", "left_anti")
+    _write_epoch(fresh.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
+    return spark.read.schema(fresh.schema.add("epoch", "long")).parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
 
 
-def run_page_stream(spark: SparkSession, source: tuple[str, str], out: str, files_per_trigger: int = 1) -> str:
+def run_page_stream(spark: SparkSession, source: tuple[str, str], out: str, files_per_trigger: int | None = None) -> str:
     """Observations and quarantined pages of every landed page file, exactly once per page_id."""
     apply_job_conf(spark)
-    for name in ("seen_pages", "observations", "page_quarantine"):
+    for name in ("_walked", "observations", "page_quarantine"):
         mkdirs(spark, f"{out}/{name}")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        fresh = _new_pages(spark, batch, out, epoch)
-        staged = extract.staged_pages(fresh)
-        _write_epoch(staged.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
-        fields = spark.read.parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
+        fields = _new_pages(spark, batch, out, epoch)
         obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
         _write_epoch(obs.withColumn("epoch", F.lit(epoch)), f"{out}/observations")
         _write_epoch(quarantine.withColumn("epoch", F.lit(epoch)), f"{out}/page_quarantine")
@@ -97,22 +94,21 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     apply_job_conf(spark)
     wh = Warehouse(spark, warehouse_dir or fresh_workspace(spark, "ingest-stream"), seed_dir=tables_dir).init()
     out = wh.root
-    mkdirs(spark, f"{out}/seen_pages")
+    mkdirs(spark, f"{out}/_walked")
     mkdirs(spark, f"{out}/alerts")
 
     def cycle(batch: DataFrame, epoch: int) -> None:
         key = epoch + 1
-        fresh = _new_pages(spark, batch, out, epoch)
-        staged = extract.staged_pages(fresh)
-        _write_epoch(staged.withColumn("epoch", F.lit(epoch)), f"{out}/_walked")
-        fields = spark.read.parquet(f"{out}/_walked").where(F.col("epoch") == epoch).drop("epoch")
+        fields = _new_pages(spark, batch, out, epoch)
         obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
         write_run_table(quarantine.withColumn("batch_id", F.lit(key)), wh.path("page_quarantine"))
         load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
         write_alerts(wh, [key], address)
 
+    landed = read_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), files_per_trigger).select(
+        "*", F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file"))
     query = (
-        read_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), files_per_trigger).writeStream.foreachBatch(cycle)
+        landed.writeStream.foreachBatch(cycle)
         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()

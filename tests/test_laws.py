@@ -59,6 +59,8 @@ def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
     expected = history.change_pairs(read_table(spark, sf0001, "sku_status"))
     assert spark_rows(streamed) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
     assert _epochs(f"{tmp_path}/changes") == 1
+    ingest.run_page_stream(spark, (f"{tmp_path}/product_pages", "*.parquet"), f"{tmp_path}/pages")
+    assert _epochs(f"{tmp_path}/pages") == 1
 
 
 def test_late_facts_lose_no_change(spark, sf0001):
