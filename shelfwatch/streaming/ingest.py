@@ -116,7 +116,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
 
 
 def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Load the raw variant feed micro-batch by micro-batch; per SKU key, its facts and whether it is new.
 
     Each epoch loads as warehouse batch ``epoch + 1``; its load is committed in
@@ -133,9 +133,7 @@ def stream_variant_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
         load_batches(wh, checked, [epoch + 1], FEED_POSITION, valid_col="valid")
 
     query = (
-        spark.readStream.schema(schemas.SCRAPED_VARIANTS).option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", stream_source(spark, tables_dir, "scraped_variants")[1])
-        .parquet(stream_source(spark, tables_dir, "scraped_variants")[0])
+        read_file_stream(spark, stream_source(spark, tables_dir, "scraped_variants"), schemas.SCRAPED_VARIANTS, files_per_trigger)
         .writeStream.foreachBatch(load).option("checkpointLocation", f"{wh.root}/_checkpoint")
         .trigger(availableNow=True).start()
     )
