@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.operators import extract
 from shelfwatch.operators.warehouse import Warehouse, load_batches, mkdirs
-from shelfwatch.session import apply_job_conf, fresh_workspace
+from shelfwatch.session import apply_job_conf, fresh_workspace, stored
 from shelfwatch.sources.tables import read_file_stream, stream_source
 
 QUARANTINE_SCHEMA = "page_id BIGINT, platform STRING, run_arg STRING, asof TIMESTAMP_NTZ, reason STRING, epoch BIGINT"
@@ -80,14 +80,19 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         *extract.QUARANTINE_COLUMNS)
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
-                  address: str = "alerts@example.com", files_per_trigger: int = 1) -> DataFrame:
-    """One tracking cycle per micro-batch of landed pages, into a warehouse seeded with the stored tables.
+# Step between the first warehouse batches of two epochs; an epoch has one batch per file, and far fewer files.
+CYCLES_PER_EPOCH = 1 << 20
+
 
-    Each epoch's new pages become observations (failures quarantined), load as
-    warehouse batch ``epoch + 1``, and the SKUs they touch are checked for
-    changes; alerts and one outbox message per epoch with alerts are written.
-    Returns the alerts of all epochs.
+def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                  address: str = "alerts@example.com", files_per_trigger: int = 64) -> DataFrame:
+    """One tracking cycle per landed page file, into a warehouse seeded with the stored tables.
+
+    A file's new pages become observations (failures quarantined), load as a warehouse
+    batch of their own, and the SKUs they touch are checked for changes; alerts
+    and an outbox message per file with alerts are written. The cycles of a
+    micro-batch's files run in one pass, with the outcome of running them one after
+    another in order of arrival. Returns the alerts of all cycles.
     """
     from shelfwatch.plans.cycle import ALERTS_SCHEMA, read_run_table, write_alerts, write_run_table
 
@@ -98,12 +103,17 @@ def stream_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     mkdirs(spark, f"{out}/alerts")
 
     def cycle(batch: DataFrame, epoch: int) -> None:
-        key = epoch + 1
+        first_file = F.min(F.struct("arrived", "file")).alias("first")
+        arrivals = stored(batch.groupBy("page_id").agg(first_file).select("page_id", "first.*"), out, f"_arrivals/epoch={epoch}")
+        files = sorted(tuple(r) for r in arrivals.select("arrived", "file").distinct().collect())
+        keys = [epoch * CYCLES_PER_EPOCH + i + 1 for i in range(len(files))]
+        numbers = spark.createDataFrame([(file, key) for (_, file), key in zip(files, keys)], "file STRING, batch_id BIGINT")
+        cycles = arrivals.join(F.broadcast(numbers), "file").select("page_id", "batch_id")
         fields = _new_pages(spark, batch, out, epoch)
         obs, quarantine = extract.split_staged(fields, checked_path=f"{out}/_checked/epoch={epoch}")
-        write_run_table(quarantine.withColumn("batch_id", F.lit(key)), wh.path("page_quarantine"))
-        load_batches(wh, obs.withColumn("batch_id", F.lit(key)), [key], ["page_id", "variant_pos"])
-        write_alerts(wh, [key], address)
+        write_run_table(quarantine.join(cycles, "page_id"), wh.path("page_quarantine"))
+        load_batches(wh, obs.join(cycles, "page_id"), keys, ["page_id", "variant_pos"])
+        write_alerts(wh, keys, address)
 
     landed = read_page_stream(spark, stream_source(spark, tables_dir, "product_pages"), files_per_trigger).select(
         "*", F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file"))

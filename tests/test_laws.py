@@ -63,6 +63,23 @@ def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
     assert _epochs(f"{tmp_path}/pages") == 1
 
 
+def test_ingest_runs_one_cycle_per_file_in_shared_passes(spark, sf0001, tmp_path):
+    for name in ("platforms", "catalog_items", "sku_specs", "sku_status"):
+        read_table(spark, sf0001, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    _, files = _landing(spark, sf0001, "product_pages", 3)
+    os.mkdir(f"{tmp_path}/product_pages.parquet")
+    _land(files, f"{tmp_path}/product_pages.parquet")
+    _land(files[:1], f"{tmp_path}/product_pages.parquet", start=1_700_000_100, prefix="again-")
+    alerts = {}
+    for n in (1, 64):
+        out = f"{tmp_path}/warehouse-{n}"
+        rows = ingest.stream_ingest(spark, str(tmp_path), out, files_per_trigger=n)
+        assert _epochs(out) == (4 if n == 1 else 1)
+        order = {b: i for i, b in enumerate(sorted(r[0] for r in rows.select("batch_id").distinct().collect()))}
+        alerts[n] = sorted(str((order[r.batch_id], *r[:-1])) for r in rows.collect())
+    assert alerts[1] == alerts[64] and len(order) == 3
+
+
 def test_late_facts_lose_no_change(spark, sf0001):
     """Facts dealt round-robin over the files arrive out of order, with a restart in between."""
     folder = tempfile.mkdtemp(prefix="dealt-")
