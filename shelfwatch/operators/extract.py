@@ -41,6 +41,9 @@ OBSERVATION_OUT = [
 
 QUARANTINE_COLUMNS = ["page_id", "platform", "run_arg", "asof", "reason"]
 
+# Pages whose markup and records a task holds as Python objects at a time.
+WALKED_AT_ONCE = 256
+
 # Page verdicts, in order of precedence.
 REASONS = ["no_html", "unknown_platform", "missing_node", "invalid_record"]
 
@@ -51,7 +54,7 @@ def _walk_batches(walkers: dict, schema):
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in (b.slice(at, WALKED_AT_ONCE) for b in batches for at in range(0, b.num_rows, WALKED_AT_ONCE)):
             cols = {name: batch.column(name).to_pylist() for name in PAGE_COLUMNS}
             rows = []
             for i in range(batch.num_rows):

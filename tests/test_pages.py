@@ -194,3 +194,13 @@ def test_page_table_function_matches_the_walk(spark, pages):
     assert 9 not in by_page and 10 not in by_page
     walked = extract.extract(pages)
     assert len(rows) >= walked.count()
+
+
+def test_walk_holds_few_pages_at_a_time():
+    import pyarrow as pa
+
+    columns = {c: pa.array([None] * 600, pa.string()) for c in extract.PAGE_COLUMNS} | {"page_id": pa.array(range(600))}
+    schema = pa.schema({"page_id": pa.int64(), "html_state": pa.string()})
+    walked = list(extract._walk_batches({}, schema)(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert [b.num_rows for b in walked] == [256, 256, 88]
+    assert pa.Table.from_batches(walked)["page_id"].to_pylist() == list(range(600))
