@@ -39,8 +39,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return bpe.encode_texts(docs, bpe.read_tokenizer(), decoded=False)
+    """Token ids of each document, and the text decoded from them."""
+    return bpe.encode_texts(docs, bpe.read_tokenizer())
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of the documents that all stages keep."""
+    """Token ids and decoded texts of the documents that all stages keep."""
     work = Workspace(spark, "pipeline")
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:

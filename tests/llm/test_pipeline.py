@@ -21,3 +21,10 @@ def test_no_documents(spark, sf0001, tmp_path):
     empty = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_tokens_decode_to_their_texts(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = corpus_pipeline.tokens(spark, docs, sf0001).collect()
+    assert {r.doc_id: r.decoded for r in rows} == texts
