@@ -20,6 +20,12 @@ def test_timeline_and_repair_match_reference_sql(spark, data_root, folder):
     assert_same(recovery.warehouse_repair(spark, tables), tables, REPAIRED_FACTS_SQL)
 
 
+def test_timeline_compares_snapshots_once(spark, sf001):
+    """Periods are found and written before the search for the next one, which then reads no snapshots."""
+    plan = history.sku_timeline(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") < 10
+
+
 def test_second_repair_changes_nothing(spark, sf001):
     once, twice = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="twice-")
     kept = recovery.warehouse_repair(spark, sf001, once)
