@@ -119,12 +119,16 @@ def read_fact_stream(spark: SparkSession, source: tuple[str, str], files_per_tri
 
 
 def late_changes(spark: SparkSession, source: tuple[str, str], emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The SKUs that ``emitted`` marks for late facts, and all their changes, computed from the stored facts."""
-    late = emitted.where("previous_status_id is null").select("specs_id").distinct()
+    """The SKUs that ``emitted`` marks for late facts, and all their changes, computed from the stored facts.
+
+    The SKUs are written first: as long as they are few, no join with them shuffles the facts or the changes.
+    """
+    out = fresh_workspace(spark, "late-facts")
+    late = stored(emitted.where("previous_status_id is null").select("specs_id").distinct(), out, "skus")
     folder, pattern = source
     facts = spark.read.schema(schemas.SKU_STATUS).option("pathGlobFilter", pattern).parquet(folder)
     facts = facts.join(late, "specs_id", "left_semi").dropDuplicates(["status_id"])
-    again = history.change_pairs(stored(facts, fresh_workspace(spark, "late-facts"), "facts"))
+    again = history.change_pairs(stored(facts, out, "facts"))
     return late, again.select(*CHANGE_COLUMNS)
 
 

@@ -94,6 +94,15 @@ def test_late_facts_lose_no_change(spark, sf0001):
     assert spark_rows(streamed) == spark_rows(expected.select(*changes.CHANGE_COLUMNS))
 
 
+def test_few_late_facts_shuffle_no_changes(spark, sf0001, tmp_path):
+    """The changes of a stream in order are read as they are, without a shuffle to look for late SKUs."""
+    read_table(spark, sf0001, "sku_status").write.parquet(f"{tmp_path}/facts")
+    emitted = spark.createDataFrame([], changes.CHANGE_SCHEMA)
+    late, _ = changes.late_changes(spark, (f"{tmp_path}/facts", "*.parquet"), emitted)
+    plan = read_table(spark, sf0001, "sku_status").join(late, "specs_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_outbox_stream_holds_every_change_once(spark, sf0001, tmp_path):
     """Facts dealt over the files of a table, so that most SKUs have late ones."""
     for name in ("sku_status", "sku_specs", "catalog_items", "platforms"):
