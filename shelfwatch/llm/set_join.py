@@ -37,6 +37,8 @@ IN_WORD = ~bytes_in(b" \t\n\x0b\x0c\r")
 SLOTS, PARTS = 1 << 24, 256
 #: Answers that are derived from one comparison in a row.
 DERIVED = 256
+#: Texts whose words a task holds at a time.
+AT_ONCE = 512
 
 
 def triples(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +83,17 @@ def _slots(triples: np.ndarray) -> np.ndarray:
     return (mixed(triples.view(np.uint64)) % np.uint64(SLOTS)).astype(np.uint32)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: the arrays of a text's words take many times its size."""
+    return (batch.slice(at, AT_ONCE) for batch in batches for at in range(0, batch.num_rows, AT_ONCE))
+
+
+def add_to_slots(counts: np.ndarray, triples: np.ndarray) -> None:
+    """Count ``triples`` in their slots, up to 255 each, so that a slot takes one byte."""
+    slots, n = np.unique(_slots(triples), return_counts=True)
+    counts[slots] = np.minimum(counts[slots] + n, 255)
+
+
 def _crowding(texts: DataFrame) -> np.ndarray:
     """How many triples of all texts fall into each slot, on a scale of logarithms.
 
@@ -88,12 +101,11 @@ def _crowding(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, dtype=np.uint32)
-        for batch in batches:
-            slots, n = np.unique(_slots(triples(split_words(batch.column("text"), IN_WORD), len(batch))[0]), return_counts=True)
-            counts[slots] += n.astype(np.uint32)
         # One task's count of a slot goes up to 255; crowded slots stay behind the others all the same.
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(PARTS, -1)
+        counts = np.zeros(SLOTS, dtype=np.uint8)
+        for batch in _parts(batches):
+            add_to_slots(counts, triples(split_words(batch.column("text"), IN_WORD), len(batch))[0])
+        parts = counts.reshape(PARTS, -1)
         for i in np.flatnonzero(parts.any(axis=1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([parts[i].tobytes()], pa.binary())], ["part", "counts"])
 
@@ -119,7 +131,7 @@ def _index_entries(texts: DataFrame, at_least: int) -> DataFrame:
     crowding = _crowding(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             value, sizes = triples(split_words(batch.column("text"), IN_WORD), len(batch))
             before = np.append(0, np.cumsum(sizes))
             hashes = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(value.view(np.uint64) + np.uint64(seed))))[before]) for seed in (1, 2)]
@@ -142,7 +154,7 @@ def _sets(texts: DataFrame) -> DataFrame:
     """The sorted set of every text (``node``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), _lists(*triples(split_words(batch.column("text"), IN_WORD), len(batch)))], ["node", "triples"])
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from shelfwatch.llm.set_join import document_links, least_difference, linked_texts, profile
+from shelfwatch.llm.set_join import SLOTS, add_to_slots, document_links, least_difference, linked_texts, profile
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -83,3 +83,10 @@ def test_profiles_never_overstate_a_difference():
             b = np.unique(np.concatenate([a[changed:], rng.integers(-(2**63), 2**63 - 1, changed + size // 9)]))
             assert least_difference(profile(a), profile(b)) <= len(np.setxor1d(a, b))
     assert least_difference(profile(a), profile(rng.integers(-(2**63), 2**63 - 1, size))) > size // 5
+
+
+def test_slots_take_one_byte_and_stop_at_the_top():
+    counts = np.zeros(SLOTS, dtype=np.uint8)
+    for times in (100, 100, 100):
+        add_to_slots(counts, np.repeat(np.array([7, 8]), (times, 1)))
+    assert sorted(counts[counts > 0].tolist()) == [3, 255]
