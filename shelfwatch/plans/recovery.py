@@ -10,7 +10,7 @@ from shelfwatch.operators.layouts import RUNWAY, ZOZOTOWN_REVISED, Registry
 from shelfwatch.operators.warehouse import Warehouse, load_batches
 from shelfwatch.plans.cycle import PAGE_POSITION, read_run_table
 from shelfwatch.plans.pages import ingest_pages
-from shelfwatch.session import apply_job_conf, fresh_workspace, spread, stored
+from shelfwatch.session import apply_job_conf, fresh_workspace, shuffled_for, spread, stored
 from shelfwatch.sources.tables import Tables
 
 
@@ -25,12 +25,13 @@ def warehouse_repair(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     out = out_dir or fresh_workspace(spark, "repaired")
     keep = lambda df, name: stored(df, out, f"{name}.parquet")
-    canonical = keep(quality.specs_dedupe(t.sku_specs), "canonical_specs")
-    keep(t.platforms, "platforms")
-    keep(repair.repaired_items(t.catalog_items), "catalog_items")
-    keep(repair.repaired_specs(t.sku_specs, canonical), "sku_specs")
-    keep(repair.facts_without_sku(t.sku_status, canonical), "quarantined_status")
-    return keep(repair.repaired_facts(t.sku_status, canonical), "sku_status")
+    with shuffled_for(spark, t.sku_status.count()):
+        canonical = keep(quality.specs_dedupe(t.sku_specs), "canonical_specs")
+        keep(t.platforms, "platforms")
+        keep(repair.repaired_items(t.catalog_items), "catalog_items")
+        keep(repair.repaired_specs(t.sku_specs, canonical), "sku_specs")
+        keep(repair.facts_without_sku(t.sku_status, canonical), "quarantined_status")
+        return keep(repair.repaired_facts(t.sku_status, canonical), "sku_status")
 
 
 # One row per quarantined page and attempt to read it; the newest attempt tells what is still in quarantine.

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from shelfwatch.operators import history_sql
+from shelfwatch import session
+from shelfwatch.operators import history_sql, repair
 from shelfwatch.operators.repair import REPAIRED_FACTS_SQL
 from shelfwatch.operators.warehouse import Warehouse
 from shelfwatch.plans import history, pages, recovery
@@ -26,6 +27,19 @@ def test_timeline_compares_snapshots_once(spark, sf001):
     assert plan.count("FileScan parquet") < 10
 
 
+def test_repair_shuffles_large_tables_into_more_partitions(spark, odd, monkeypatch):
+    """A task's rows are bounded, however few partitions the session shuffles into."""
+    key = "spark.sql.shuffle.partitions"
+    before, seen = spark.conf.get(key), []
+    repaired_facts = repair.repaired_facts
+    monkeypatch.setattr(repair, "repaired_facts", lambda *tables: (seen.append(int(spark.conf.get(key))), repaired_facts(*tables))[1])
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    rows = read_table(spark, odd, "sku_status").count()
+    recovery.warehouse_repair(spark, odd)
+    assert rows > 5 * int(before) and seen == [-(-rows // 5)]
+    assert spark.conf.get(key) == before
+
+
 def test_second_repair_changes_nothing(spark, sf001):
     once, twice = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="twice-")
     kept = recovery.warehouse_repair(spark, sf001, once)
