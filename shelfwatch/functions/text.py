@@ -32,6 +32,9 @@ INVENTORY_PATTERN = r"^残り([0-9]+)点$"
 URL_PATTERN = r"(?s)^([A-Za-z]+)://([A-Za-z0-9.-]+)(?::([0-9]+))?([/?#].*)?$"
 URL_MAX_LENGTH = 2083
 
+# The start of a URL that is in normal form as it stands.
+NORMAL_URL = r"^https?://[a-z0-9.-]+/"
+
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (Python's ``str.strip()``)."""
@@ -58,9 +61,7 @@ def stock_flag(platform: Column, status: Column, sold_out: dict[str, str] | None
 
 def inventory_count(status: Column) -> Column:
     """N when the stripped status is exactly 残りN点 (full-width digits allowed), else null."""
-    s = ascii_digits(strip(status))
-    digits = F.regexp_extract(s, INVENTORY_PATTERN, 1)
-    return F.when(s.rlike(INVENTORY_PATTERN), digits.try_cast("int"))
+    return F.regexp_extract(ascii_digits(strip(status)), INVENTORY_PATTERN, 1).try_cast("int")
 
 
 def price_is_number(text: Column) -> Column:
@@ -71,7 +72,11 @@ def price_is_number(text: Column) -> Column:
 
 def coerce_price(text: Column) -> Column:
     """Convert a price text to a double; NaN text gives NaN, anything else invalid gives null."""
-    s = ascii_digits(strip(text))
+    return price_value(ascii_digits(strip(text)))
+
+
+def price_value(s: Column) -> Column:
+    """:func:`coerce_price` of a text that is stripped and has ASCII digits."""
     return (
         F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
         .when(s.rlike(NAN_PATTERN), F.lit(float("nan")))
@@ -101,7 +106,11 @@ def url_normalize(url: Column) -> Column:
     https) is dropped, an empty path becomes '/', and path, query and fragment
     are kept byte for byte. Longer than 2,083 characters is invalid.
     """
-    s = strip(url)
+    return url_normal_form(strip(url))
+
+
+def url_normal_form(s: Column) -> Column:
+    """:func:`url_normalize` of a stripped text. Most URLs are in normal form already, which one match tells."""
     scheme = F.lower(F.regexp_extract(s, URL_PATTERN, 1))
     host = F.lower(F.regexp_extract(s, URL_PATTERN, 2))
     port_text = F.regexp_extract(s, URL_PATTERN, 3)
@@ -118,4 +127,5 @@ def url_normalize(url: Column) -> Column:
         & (F.length(s) <= URL_MAX_LENGTH)
         & ((port_text == "") | port.isNotNull())
     )
-    return F.when(valid, F.concat(scheme, F.lit("://"), host, port_part, rest_part))
+    return F.when(s.rlike(NORMAL_URL) & (F.length(s) <= URL_MAX_LENGTH), s).when(
+        valid, F.concat(scheme, F.lit("://"), host, port_part, rest_part))

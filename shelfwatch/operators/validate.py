@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.functions.text import (
+    ascii_digits,
     coerce_price,
     inventory_count,
     item_url,
     price_is_number,
+    price_value,
     stock_flag,
     strip,
-    url_normalize,
+    url_normal_form,
 )
 from shelfwatch.schemas import OBSERVATION_COLUMNS
 
@@ -61,6 +63,9 @@ def validate_records(raw: DataFrame, keep: list[str] | None = None, registry=Non
     second shop and the fetch target for the first. ``reasons`` lists, sorted,
     every failed check; observation columns are filled only for valid rows.
     ``keep`` names input columns carried through unchanged (such as batch ids).
+
+    Values that several checks use are columns of their own, so that Spark
+    computes them once per record.
     """
     from shelfwatch.operators.layouts import default_registry
 
@@ -70,14 +75,21 @@ def validate_records(raw: DataFrame, keep: list[str] | None = None, registry=Non
     by_target = [a.name for a in registry.adapters if a.item_id_from == "target"]
     sold_out = {a.name: a.sold_out for a in registry.adapters}
     prefixes = {a.name: a.url_prefix for a in registry.adapters}
-    s = strip_strings(raw.select(*raw.columns))
+    s = strip_strings(raw)
     platform = F.col("platform")
     item_id = F.when(platform.isin(*by_target), F.col("run_arg")).otherwise(F.col("item_id"))
-    o, c = F.col("original_price"), F.col("current_price")
-    o_num, c_num = coerce_price(o), coerce_price(c)
-    o_ok = o.isNull() | price_is_number(o)
-    c_ok = c.isNotNull() & price_is_number(c) & ~F.isnan(c_num) & (F.abs(c_num) != F.lit(float("inf")))
-    url = url_normalize(item_url(platform, F.col("run_arg"), prefixes=prefixes))
+    s = s.withColumns({
+        "_original": ascii_digits(F.col("original_price")),
+        "_current": ascii_digits(F.col("current_price")),
+        "_url": strip(item_url(platform, F.col("run_arg"), prefixes=prefixes)),
+    }).withColumns({
+        "_original_value": price_value(F.col("_original")),
+        "_current_value": price_value(F.col("_current")),
+        "_url": url_normal_form(F.col("_url")),
+    })
+    o_num, c_num, url = F.col("_original_value"), F.col("_current_value"), F.col("_url")
+    o_ok = F.col("original_price").isNull() | o_num.isNotNull()
+    c_ok = c_num.isNotNull() & ~F.isnan(c_num) & (F.abs(c_num) != F.lit(float("inf")))
     typed = s.select(
         *[F.col(k).alias(f"_keep_{k}") for k in keep],
         platform.alias("platform"), item_id.alias("item_id"), "name", "brand", "currency", "color", "size",
